@@ -9,14 +9,20 @@ from oreglint.operators import ingest, scoring, sentiment, texts
 from oreglint.sources.tables import read_table
 
 
-def company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_company_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text row per landed company-news article."""
     return ingest.ingest_company_news(read_table(spark, data_dir, "company_news"))
 
 
-def topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text row per landed topic-search article."""
     return ingest.ingest_topic_news(read_table(spark, data_dir, "topic_news"))
 
 
+company_rows = ingest_company_news
+topic_rows = ingest_topic_news
+
+
 def universe_from_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bars").select("ticker").distinct()
 
@@ -33,10 +39,14 @@ def dedup_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.dedup_by_url(tagged)
 
 
-def forum_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forum search results of the last 30 days, at most 100 per search."""
     return ingest.ingest_forum_posts(read_table(spark, data_dir, "forum_posts"))
 
 
+forum_post_rows = ingest_forum_posts
+
+
 def attach_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.attach_comments(read_table(spark, data_dir, "forum_posts"),
                                   read_table(spark, data_dir, "forum_comments"))
