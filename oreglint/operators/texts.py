@@ -26,11 +26,15 @@ def _first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str])
 
 def substrings_of_lengths(text: Column, lengths: list[int]) -> Column:
     """All distinct substrings of ``text`` whose length is one of ``lengths``."""
+    def cut(k: int):
+        # F.transform reads a two-argument function as (element, index), so the
+        # length must be bound by a closure, not a default argument.
+        return lambda i: F.substring(text, i, k)
+
     parts = []
     for k in sorted(set(lengths)):
         parts.append(F.when(F.length(text) >= k,
-                            F.transform(F.sequence(F.lit(1), F.length(text) - k + 1),
-                                        lambda i, k=k: F.substring(text, i, k)))
+                            F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), cut(k)))
                      .otherwise(F.array().cast("array<string>")))
     return F.array_distinct(F.flatten(F.array(*parts)))
 

@@ -1,16 +1,19 @@
-"""DuckDB statements that state what a query returns, one ``<query>.sql`` file each.
+"""DuckDB statements that state what the jobs return.
 
 They read the landed tables as views named after the tables and serve as an
-independent check of the Spark jobs in the test suite.
+independent check of the Spark jobs; each lives beside its job's module.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+from oreglint.plans import prices_sql, texts_sql
 
-_HERE = Path(__file__).parent
+_MODULES = (texts_sql, prices_sql)
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every statement kept beside the jobs."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> DuckDB SQL."""
+    out: dict[str, str] = {}
+    for module in _MODULES:
+        out.update(module.STATEMENTS)
+    return out
