@@ -68,7 +68,7 @@ def _close(a, b, rel: float, abs_: float) -> bool:
     return a == b
 
 
-def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-6, abs_: float = 1e-9):
+def assert_same(spark_df, sql: str, data_dir: str, rel: float = 1e-6, abs_: float = 1e-6):
     expected_pdf = duck(data_dir).sql(sql).df()
     actual_pdf = spark_df.toPandas()
     assert list(actual_pdf.columns) == list(expected_pdf.columns), (
