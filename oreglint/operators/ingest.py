@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreglint.functions.formatting import fixed_one_decimal, shortest_decimal
+
 # Compact timestamp form of topic-search results, for example 20240105T143000Z.
 SEENDATE_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
 
@@ -120,3 +122,17 @@ def ingest_earnings(payloads: DataFrame, max_quarters: int = 8) -> DataFrame:
         _eps(F.col("q.estimatedEPS")).alias("estimated_eps"),
     )
     return out.where(F.col("reported_eps").isNotNull() & F.col("estimated_eps").isNotNull())
+
+
+def earnings_surprise(quarters: DataFrame) -> DataFrame:
+    """EPS surprise, its percent of the absolute estimate (0 for a zero estimate), and the
+    sentence that is scored as a text, numbers printed as Python prints them."""
+    surprise = F.col("reported_eps") - F.col("estimated_eps")
+    pct = F.when(F.col("estimated_eps") == 0, F.lit(0.0)) \
+        .otherwise(F.lit(100.0) * surprise / F.abs("estimated_eps"))
+    out = quarters.withColumns({"surprise": surprise, "surprise_pct": pct})
+    text = F.concat(F.lit("Earnings: Reported EPS $"), shortest_decimal(F.col("reported_eps")),
+                    F.lit(" vs Estimate $"), shortest_decimal(F.col("estimated_eps")),
+                    F.lit(", surprise "), fixed_one_decimal(F.col("surprise_pct")), F.lit("%"))
+    return out.select("fetch_id", "quarter_pos", "ticker", "reported_date", "surprise",
+                      "surprise_pct", text.alias("text"))
