@@ -65,12 +65,9 @@ def ingest_forum_posts(posts: DataFrame, as_of: float | None = None, days_back:
     ``as_of`` is epoch seconds; by default the newest post in the table.
     """
     if as_of is None:
-        bound = posts.agg(F.max("created_utc").alias("_as_of"))
-        scoped = posts.crossJoin(F.broadcast(bound))  # one row
-        as_of_col = F.col("_as_of")
-    else:
-        scoped = posts
-        as_of_col = F.lit(float(as_of))
+        as_of = posts.agg(F.max("created_utc")).first()[0]
+    scoped = posts
+    as_of_col = F.lit(as_of).cast("double")
     kept = scoped.where((F.col("result_pos") < limit)
                         & (F.col("created_utc") >= as_of_col - F.lit(days_back * 86400.0)))
     return kept.select(

@@ -56,14 +56,40 @@ def _clamp(col: Column, lo: float | None, hi: float | None) -> Column:
     return col
 
 
-def _inline_scores(texts: DataFrame, entries, lower_col: str) -> DataFrame:
+def _hit_columns(lower: Column, entries) -> tuple[dict[str, Column], dict[str, str]]:
+    """One ``contains`` test per distinct phrase, shared by every score that needs it."""
+    phrases = sorted({p for _, p, _ in entries})
+    names = {p: f"_hit{i}" for i, p in enumerate(phrases)}
+    return {names[p]: lower.contains(F.lit(p)) for p in phrases}, names
+
+
+def _sum_of(flags: list[Column], value) -> Column:
+    terms = [F.when(f, F.lit(value(i))).otherwise(F.lit(0)) for i, f in enumerate(flags)]
+    return sum(terms[1:], terms[0]) if terms else F.lit(0)
+
+
+def _lexicon_columns(entries, names: dict[str, str]) -> dict[str, Column]:
     cols = {}
     for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items():
-        terms = [F.when(F.col(lower_col).contains(F.lit(p)), F.lit(w)).otherwise(F.lit(0))
-                 for c, p, w in entries if c == cat and p]
-        tenths = sum(terms[1:], terms[0]) if terms else F.lit(0)
+        mine = [(p, w) for c, p, w in entries if c == cat]
+        tenths = _sum_of([F.col(names[p]) for p, _ in mine], lambda i, m=mine: m[i][1])
         cols[name] = _clamp(tenths.cast("double") / F.lit(10.0), lo, hi)
-    return texts.withColumns(cols)
+    return cols
+
+
+def _stand_in_columns(entries, names: dict[str, str], text: Column) -> dict[str, Column]:
+    pos = sorted({p for _, p, w in entries if w > 0})
+    neg = sorted({p for _, p, w in entries if w < 0})
+    p = _sum_of([F.col(names[x]) for x in pos], lambda i: 1).cast("double")
+    n = _sum_of([F.col(names[x]) for x in neg], lambda i: 1).cast("double")
+    ep, en, eu = F.exp(p), F.exp(n), F.lit(float(np.e))
+    z = ep + en + eu
+    blank = is_blank(text)
+    return {
+        "positive": F.when(blank, F.lit(BLANK_PROBABILITIES[0])).otherwise(ep / z),
+        "negative": F.when(blank, F.lit(BLANK_PROBABILITIES[1])).otherwise(en / z),
+        "neutral": F.when(blank, F.lit(BLANK_PROBABILITIES[2])).otherwise(eu / z),
+    }
 
 
 def _joined_hits(texts: DataFrame, lexicon: DataFrame, key_cols: list[str],
@@ -79,15 +105,22 @@ def _joined_hits(texts: DataFrame, lexicon: DataFrame, key_cols: list[str],
 
 
 def lexicon_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-                   key_cols: tuple[str, ...] = ("text", "timestamp")) -> DataFrame:
-    """Append the five lexicon score columns to ``texts``."""
+                   key_cols: tuple[str, ...] = ("text", "timestamp"), entries=None) -> DataFrame:
+    """Append the five lexicon score columns to ``texts``.
+
+    A lexicon of bounded size becomes one projection of ``contains`` tests; a larger
+    one is matched by an equi-join of text substrings against the phrases.
+    """
     lower_col = "_lower_text"
     t = texts.withColumn(lower_col, F.lower(F.col(text_col)))
     try:
-        entries = lexicon_entries(lexicon)
-        return _inline_scores(t, entries, lower_col).drop(lower_col)
+        entries = entries if entries is not None else lexicon_entries(lexicon)
     except OverflowError:
-        pass
+        entries = None
+    if entries is not None:
+        hits, names = _hit_columns(F.col(lower_col), entries)
+        return (t.withColumns(hits).withColumns(_lexicon_columns(entries, names))
+                .drop(lower_col, *hits))
     keys = list(key_cols)
     hits = _joined_hits(t.select(*keys, lower_col).distinct(), lexicon, keys, lower_col)
     sums = hits.groupBy(*keys).pivot("category", list(CATEGORY_COLUMNS)).agg(F.sum("tenths"))
@@ -103,30 +136,17 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(_BLANK_PATTERN)
 
 
-def stand_in_probabilities(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+def stand_in_probabilities(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
+                           entries=None) -> DataFrame:
     """Deterministic stand-in classifier as built-in expressions.
 
     p and n count the distinct lexicon phrases present with positive and negative
     weight; the class probabilities are the softmax of the logits (p, n, 1).
     """
-    entries = lexicon_entries(lexicon)
-    low = F.lower(F.col(text_col))
-    pos = sorted({p for _, p, w in entries if w > 0 and p})
-    neg = sorted({p for _, p, w in entries if w < 0 and p})
-
-    def count(phrases):
-        terms = [F.when(low.contains(F.lit(p)), F.lit(1)).otherwise(F.lit(0)) for p in phrases]
-        return sum(terms[1:], terms[0]) if terms else F.lit(0)
-
-    t = texts.withColumns({"_p": count(pos).cast("double"), "_n": count(neg).cast("double")})
-    ep, en, eu = F.exp("_p"), F.exp("_n"), F.lit(float(np.e))
-    z = ep + en + eu
-    blank = is_blank(F.col(text_col))
-    return t.withColumns({
-        "positive": F.when(blank, F.lit(BLANK_PROBABILITIES[0])).otherwise(ep / z),
-        "negative": F.when(blank, F.lit(BLANK_PROBABILITIES[1])).otherwise(en / z),
-        "neutral": F.when(blank, F.lit(BLANK_PROBABILITIES[2])).otherwise(eu / z),
-    }).drop("_p", "_n").withColumn("sentiment_score", F.col("positive") - F.col("negative"))
+    entries = entries if entries is not None else lexicon_entries(lexicon)
+    hits, names = _hit_columns(F.lower(F.col(text_col)), entries)
+    t = texts.withColumns(hits).withColumns(_stand_in_columns(entries, names, F.col(text_col)))
+    return t.drop(*hits).withColumn("sentiment_score", F.col("positive") - F.col("negative"))
 
 
 def combined_sentiment(scored: DataFrame) -> DataFrame:
@@ -138,10 +158,20 @@ def combined_sentiment(scored: DataFrame) -> DataFrame:
                  + F.col("production_sentiment")))
 
 
-def score_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Texts with stand-in class probabilities, lexicon scores and the combined sentiment."""
-    s = stand_in_probabilities(lexicon_scores(texts, lexicon), lexicon)
-    return combined_sentiment(s)
+def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+    """Texts with stand-in class probabilities, lexicon scores and the combined sentiment.
+
+    Each phrase is tested once per text; both the lexicon scores and the stand-in
+    model's counts read the same test results.
+    """
+    entries = lexicon_entries(lexicon)
+    hits, names = _hit_columns(F.lower(F.col(text_col)), entries)
+    scored = (texts.withColumns(hits)
+              .withColumns(_lexicon_columns(entries, names))
+              .withColumns(_stand_in_columns(entries, names, F.col(text_col)))
+              .drop(*hits)
+              .withColumn("sentiment_score", F.col("positive") - F.col("negative")))
+    return combined_sentiment(scored)
 
 
 # ---------------------------------------------------------------------------

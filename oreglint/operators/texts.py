@@ -18,9 +18,14 @@ BROADCAST_ROWS = 200_000
 
 
 def _first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order`` tuple (nulls sort first)."""
+    """One row per ``keys``: the row with the smallest ``order`` tuple (nulls sort first).
+
+    A struct minimum is a sort-based aggregate; leading the grouping with a 64-bit
+    hash of the keys makes that sort compare longs, and only rows whose hashes
+    collide fall through to comparing the (possibly long) key strings.
+    """
     packed = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
-    agg = df.groupBy(*keys).agg(packed)
+    agg = df.groupBy(F.xxhash64(*keys).alias("_kh"), *keys).agg(packed)
     return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
@@ -50,13 +55,14 @@ def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
     """
     uni = (universe.select(F.col("ticker").alias("_t")).where(F.col("_t").isNotNull())
            .distinct().withColumn("_k", F.lower("_t")))
-    lengths = [r[0] for r in uni.select(F.length("_k")).distinct().collect()]
+    stats = uni.groupBy(F.length("_k").alias("_len")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    lengths = [r["_len"] for r in stats]
     if not lengths:
         return articles.select(*key_cols, F.lit(SECTOR).alias("ticker"))
     grams = articles.select(*key_cols, F.explode(
         substrings_of_lengths(F.lower(F.col(text_col)), [n for n in lengths if n and n > 0]))
         .alias("_k"))
-    n_uni = uni.count()
+    n_uni = sum(r["_n"] for r in stats)
     right = F.broadcast(uni) if n_uni <= BROADCAST_ROWS else uni
     hits = grams.join(right, "_k").groupBy(*key_cols).agg(F.min("_t").alias("_hit"))
     return (articles.select(*key_cols).join(hits, key_cols, "left")
@@ -112,11 +118,10 @@ def collect_texts(company_rows: DataFrame, topic_dedup: DataFrame, min_chars: in
     """Both news feeds as one deduplicated, ticker-tagged texts table ready for scoring."""
     u = union_text_sources(company_rows, topic_dedup)
     longer = u.where(F.length("text") > min_chars)
-    packed = F.min(F.struct("feed_rank", "fetch_id", "article_pos", "ticker", "source", "url",
-                            "data_source", "tone")).alias("_w")
-    kept = longer.groupBy("text", "timestamp").agg(packed)
-    return kept.select("text", "timestamp", "_w.fetch_id", "_w.article_pos", "_w.ticker",
-                       "_w.source", "_w.url", "_w.data_source", "_w.tone")
+    kept = _first_by(longer, ["text", "timestamp"], ["feed_rank", "fetch_id", "article_pos"],
+                     ["ticker", "source", "url", "data_source", "tone"])
+    return kept.select("text", "timestamp", "fetch_id", "article_pos", "ticker", "source", "url",
+                       "data_source", "tone")
 
 
 def topic_lookback_filter(texts: DataFrame, terms: DataFrame, as_of=None,
@@ -128,16 +133,11 @@ def topic_lookback_filter(texts: DataFrame, terms: DataFrame, as_of=None,
     """
     t = terms.select(F.lower("term").alias("_term")).where(F.col("_term").isNotNull()).distinct()
     if as_of is None:
-        bound = texts.agg(F.max("timestamp").alias("_as_of"))
-        scoped = texts.crossJoin(F.broadcast(bound))
-        as_of_col = F.col("_as_of")
-    else:
-        scoped = texts
-        as_of_col = F.lit(as_of).cast("timestamp")
-    in_range = scoped.where(F.col("timestamp").between(
+        as_of = texts.agg(F.max("timestamp")).first()[0]
+    as_of_col = F.lit(as_of).cast("timestamp")
+    in_range = texts.where(F.col("timestamp").between(
         as_of_col - F.make_dt_interval(F.lit(days_back)), as_of_col))
-    hit = in_range.join(F.broadcast(t), F.lower("text").contains(F.col("_term")), "left_semi")
-    return hit.drop("_as_of")
+    return in_range.join(F.broadcast(t), F.lower("text").contains(F.col("_term")), "left_semi")
 
 
 def align_market_close(ts: Column) -> Column:
