@@ -69,3 +69,14 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the shared root."""
     return f"{shared_root(spark)}/oreglint/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Cut ``df``'s lineage with a reliable checkpoint under the shared folder.
+
+    Jobs that run several actions over one expensive input (model fits, folds)
+    compute it once; a lost executor re-reads the checkpoint instead of
+    recomputing the whole upstream plan.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
