@@ -339,7 +339,17 @@ WHERE date = (SELECT max(date) FROM daily) AND ticker <> 'SECTOR'
 ORDER BY rank
 LIMIT 10"""
 
+STREAM_TEXT_INGEST_SQL = "WITH " + SCORED_CTE + """
+SELECT text, timestamp, ticker, source, sentiment_score, supply_risk_score, demand_score,
+       cost_pressure_score, regulatory_risk_score, production_sentiment, combined_sentiment
+FROM scored"""
+
+STREAM_DAILY_SENTIMENT_SQL = "WITH " + DAILY_CTE + """
+SELECT * FROM daily WHERE date >= (SELECT max(date) FROM daily) - INTERVAL 180 DAY"""
+
 STATEMENTS = {
+    "stream_text_ingest": STREAM_TEXT_INGEST_SQL,
+    "stream_daily_sentiment": STREAM_DAILY_SENTIMENT_SQL,
     "ingest_company_news": INGEST_COMPANY_NEWS_SQL,
     "ingest_topic_news": INGEST_TOPIC_NEWS_SQL,
     "tag_tickers": TAG_TICKERS_SQL,
