@@ -44,24 +44,47 @@ def substrings_of_lengths(text: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.flatten(F.array(*parts)))
 
 
-def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
-                text_col: str = "text") -> DataFrame:
-    """Tag each article with the smallest universe ticker its text contains (any case), else SECTOR.
+# Largest universe tagged by inline ``contains`` tests; larger ones use the substring join.
+INLINE_TICKERS = 5_000
+
+
+def universe_codes(universe: DataFrame, limit: int = INLINE_TICKERS) -> list[str] | None:
+    """The distinct non-null tickers, sorted, or None when there are more than ``limit``."""
+    rows = (universe.select("ticker").where(F.col("ticker").isNotNull()).distinct()
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    return sorted(r[0] for r in rows)
+
+
+def ticker_tag(text: Column, tickers: list[str]) -> Column:
+    """The smallest ticker whose lower-cased code occurs in the lower-cased text, else SECTOR.
+
+    Tests run in ascending ticker order, so the first hit is the smallest.
+    """
+    low = F.lower(text)
+    tag = F.lit(SECTOR)
+    for t in reversed(tickers):
+        tag = F.when(low.contains(F.lit(t.lower())), F.lit(t)).otherwise(tag)
+    return tag
+
 
-    A substring test against every ticker is a theta join.  Instead each text is cut
-    into its substrings of the lengths tickers have (a handful), which turns the
-    test into an equi-join on the lower-cased code: linear in text length, exact,
-    and independent of the universe size.
+def _tag_by_join(articles: DataFrame, universe: DataFrame, key_cols: list[str],
+                 text_col: str) -> DataFrame:
+    """Tagging for a universe too large to inline.
+
+    Each text is cut into its substrings of the lengths tickers have (a handful),
+    which turns the containment test into an equi-join on the lower-cased code:
+    linear in text length, exact, and independent of the universe size.
     """
     uni = (universe.select(F.col("ticker").alias("_t")).where(F.col("_t").isNotNull())
            .distinct().withColumn("_k", F.lower("_t")))
     stats = uni.groupBy(F.length("_k").alias("_len")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    lengths = [r["_len"] for r in stats]
+    lengths = [r["_len"] for r in stats if r["_len"] and r["_len"] > 0]
     if not lengths:
         return articles.select(*key_cols, F.lit(SECTOR).alias("ticker"))
     grams = articles.select(*key_cols, F.explode(
-        substrings_of_lengths(F.lower(F.col(text_col)), [n for n in lengths if n and n > 0]))
-        .alias("_k"))
+        substrings_of_lengths(F.lower(F.col(text_col)), lengths)).alias("_k"))
     n_uni = sum(r["_n"] for r in stats)
     right = F.broadcast(uni) if n_uni <= BROADCAST_ROWS else uni
     hits = grams.join(right, "_k").groupBy(*key_cols).agg(F.min("_t").alias("_hit"))
@@ -69,11 +92,22 @@ def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
             .select(*key_cols, F.coalesce("_hit", F.lit(SECTOR)).alias("ticker")))
 
 
+def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
+                text_col: str = "text") -> DataFrame:
+    """Tag each article with the smallest universe ticker its text contains (any case), else SECTOR."""
+    codes = universe_codes(universe)
+    if codes is not None:
+        return articles.select(*key_cols, ticker_tag(F.col(text_col), codes).alias("ticker"))
+    return _tag_by_join(articles, universe, key_cols, text_col)
+
+
 def tagged_topic_articles(topic_rows: DataFrame, universe: DataFrame) -> DataFrame:
     """Topic-feed text rows with their tag_tickers ticker attached."""
+    codes = universe_codes(universe)
+    if codes is not None:
+        return topic_rows.withColumn("ticker", ticker_tag(F.col("text"), codes))
     keys = ["fetch_id", "article_pos"]
-    tags = tag_tickers(topic_rows, universe, keys)
-    return topic_rows.join(tags, keys, "inner")
+    return topic_rows.join(_tag_by_join(topic_rows, universe, keys, "text"), keys, "inner")
 
 
 def dedup_by_url(tagged: DataFrame) -> DataFrame:

@@ -311,3 +311,14 @@ def test_walk_forward_backtest_keeps_unlabelled_dates(spark):
                                      "ticker STRING, date DATE, forward_return_5d DOUBLE")
     r = backtest.backtest_walk_forward(preds, realised).first()
     assert r.num_long == 1 and r.portfolio_return is None and r.trades_executed
+
+
+def test_tagging_join_path_agrees_with_inline_path(spark, small_dir):
+    from oreglint.plans import texts as text_jobs
+    topic = text_jobs.ingest_topic_news(spark, small_dir)
+    uni = read_table(spark, small_dir, "bars").select("ticker")
+    keys = ["fetch_id", "article_pos"]
+    inline = texts.tag_tickers(topic, uni, keys)
+    joined = texts._tag_by_join(topic, uni, keys, "text")
+    assert inline.count() == joined.count()
+    assert inline.exceptAll(joined).count() == 0
