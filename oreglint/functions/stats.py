@@ -50,6 +50,11 @@ def global_average_rank(df: DataFrame, value: str, out: str,
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
         bounds = sorted(set(counts.approxQuantile(value, probs, 1.0 / (4 * buckets))))
+    if not bounds:
+        # One bucket: its offset is 0, and the running count needs no bucket key.
+        within = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+        return ranked.select(value, (F.col("_before") + (F.col("_n") + 1) / F.lit(2.0)).alias(out))
     bucket = F.lit(0)
     for b in bounds:
         bucket = bucket + (F.col(value) > F.lit(b)).cast("int")

@@ -24,7 +24,11 @@ def ingest_prices(bars: DataFrame, tickers: list[str] | None = None, start=None,
                   end=None) -> DataFrame:
     """One bar per (ticker, date) in range: the latest delivery wins, values untouched.
 
-    The choice is a grouped ``max`` over (ingested_at, values), combined map-side.
+    Bars are partitioned by ticker once: the choice (the first row per ticker-day
+    by descending ``ingested_at``) and every later per-ticker window reuse that
+    partitioning and sort, so the panel costs one shuffle, and columns a query does
+    not use are pruned from the scan.  A ticker has at most one bar per day and
+    delivery, so no partition grows beyond one ticker's history.
     """
     b = bars
     if tickers is not None:
@@ -33,10 +37,10 @@ def ingest_prices(bars: DataFrame, tickers: list[str] | None = None, start=None,
         b = b.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
         b = b.where(F.col("date") <= F.lit(end).cast("date"))
-    latest = b.groupBy("ticker", "date").agg(
-        F.max(F.struct("ingested_at", *BAR_VALUES)).alias("_b"))
-    return latest.select("ticker", "date", *[F.col(f"_b.{c}").alias(c) for c in BAR_VALUES],
-                         F.col("_b.ingested_at").alias("ingested_at"))
+    newest = Window.partitionBy("ticker", "date").orderBy(F.col("ingested_at").desc())
+    latest = (b.repartition("ticker").withColumn("_rn", F.row_number().over(newest))
+              .where(F.col("_rn") == 1))
+    return latest.select("ticker", "date", *BAR_VALUES, "ingested_at")
 
 
 def weekday_filter(df: DataFrame, date_col: str = "date") -> DataFrame:

@@ -13,7 +13,7 @@ from oreglint.operators import backtest, metrics, portfolio, prices
 from oreglint.plans import texts as text_jobs
 from oreglint.sources import sinks
 from oreglint.sources.tables import read_table
-from oreglint.session import run_folder
+from oreglint.session import materialize, run_folder
 
 DEFAULT_MODEL = "ridge_v1"
 BENCHMARK = "MXB"
@@ -123,8 +123,12 @@ def hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pooled quality of the stored predictions over all dates."""
-    return metrics.evaluate_predictions(_pairs(spark, data_dir))
+    """Pooled quality of the stored predictions over all dates.
+
+    Pooled ranks take several passes over the pairs, so the pairs are checkpointed
+    once instead of being rebuilt from the signals and bars on every pass.
+    """
+    return metrics.evaluate_predictions(materialize(_pairs(spark, data_dir)))
 
 
 def _backtest(spark, data_dir):
