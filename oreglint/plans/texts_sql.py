@@ -347,7 +347,11 @@ FROM scored"""
 STREAM_DAILY_SENTIMENT_SQL = "WITH " + DAILY_CTE + """
 SELECT * FROM daily WHERE date >= (SELECT max(date) FROM daily) - INTERVAL 180 DAY"""
 
+CLASSIFY_SENTIMENT_SQL = "WITH " + SCORED_CTE + """
+SELECT text, timestamp, positive, negative, neutral, sentiment_score FROM scored"""
+
 STATEMENTS = {
+    "classify_sentiment": CLASSIFY_SENTIMENT_SQL,
     "stream_text_ingest": STREAM_TEXT_INGEST_SQL,
     "stream_daily_sentiment": STREAM_DAILY_SENTIMENT_SQL,
     "ingest_company_news": INGEST_COMPANY_NEWS_SQL,
