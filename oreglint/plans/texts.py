@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreglint.operators import ingest, scoring, sentiment, texts
+from oreglint.session import run_folder
+from oreglint.sources import sinks
 from oreglint.sources.tables import read_table
 
 
@@ -62,7 +64,7 @@ def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.clean_texts(union_text_sources(spark, data_dir))
 
 
-def collect_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both news feeds deduplicated and ticker-tagged: the texts table."""
     return texts.collect_texts(company_rows(spark, data_dir), dedup_by_url(spark, data_dir))
 
@@ -72,25 +74,25 @@ def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = collect_texts(spark, data_dir)
+    t = texts_table(spark, data_dir)
     return scoring.lexicon_scores(t, lexicon(spark, data_dir)).select(
         "text", "timestamp", *scoring.SCORE_COLUMNS)
 
 
 def lexicon_daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = collect_texts(spark, data_dir)
+    t = texts_table(spark, data_dir)
     return sentiment.lexicon_daily_scores(scoring.lexicon_scores(t, lexicon(spark, data_dir)))
 
 
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts scored by the pluggable classifier, here the phrase-count stand-in model."""
-    t = collect_texts(spark, data_dir).select("text", "timestamp")
+    t = texts_table(spark, data_dir).select("text", "timestamp")
     factory = scoring.phrase_count_factory(lexicon(spark, data_dir))
     return scoring.classify_sentiment(t, factory)
 
 
-def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = collect_texts(spark, data_dir)
+def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = texts_table(spark, data_dir)
     s = scoring.score_texts(t, lexicon(spark, data_dir))
     return s.select("text", "timestamp", "ticker", "source", "data_source", "positive",
                     "negative", "neutral", "sentiment_score", *scoring.SCORE_COLUMNS,
@@ -98,16 +100,16 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.daily_sentiment(score_texts(spark, data_dir))
+    return sentiment.daily_sentiment(scored_texts(spark, data_dir))
 
 
 def align_market_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = collect_texts(spark, data_dir)
+    t = texts_table(spark, data_dir)
     return t.select("text", "timestamp", texts.align_market_close(F.col("timestamp")).alias("aligned"))
 
 
 def topic_lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = collect_texts(spark, data_dir)
+    t = texts_table(spark, data_dir)
     terms = read_table(spark, data_dir, "topic_news").select(F.col("query").alias("term"))
     return texts.topic_lookback_filter(t, terms).select(
         "text", "timestamp", "ticker", "source", "url", "data_source")
@@ -161,3 +163,20 @@ def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers with the best five-row mean sentiment on the latest day."""
     return sentiment.sentiment_leaders(_daily(spark, data_dir))
+
+
+def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{run_folder(spark, name)}/{name}"
+    sinks.write_table(df, path)
+    return sinks.read_back(spark, path, df.schema)
+
+
+def collect_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both news feeds deduplicated and ticker-tagged, written as the texts table."""
+    return _write_and_read(spark, texts_table(spark, data_dir), "texts")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts with stand-in classifier, lexicon and combined scores, written as the scored
+    texts table."""
+    return _write_and_read(spark, scored_texts(spark, data_dir), "scored_texts")
