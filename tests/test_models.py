@@ -162,3 +162,36 @@ def test_walk_forward_uses_no_later_rows(spark, ft):
         .where(F.col("date") == F.lit(fold)).select("ticker", F.col("predicted_return").alias("q"))
     j = a.join(b, "ticker").toPandas()
     assert len(j) > 0 and np.allclose(j.predicted_return, j.q)
+
+
+def _newton_logistic(x, y, iters=50):
+    """Minimise 0.5 |w|^2 + sum of log-losses, intercept unpenalised, by Newton steps."""
+    a = np.column_stack([np.ones(len(y)), x])
+    w = np.zeros(a.shape[1])
+    pen = np.ones(a.shape[1])
+    pen[0] = 0.0
+    for _ in range(iters):
+        p = 1 / (1 + np.exp(-(a @ w)))
+        grad = a.T @ (p - y) + pen * w
+        hess = (a * (p * (1 - p))[:, None]).T @ a + np.diag(pen)
+        w -= np.linalg.solve(hess + 1e-12 * np.eye(len(w)), grad)
+    return w
+
+
+def test_logistic_baseline_matches_newton(ft, ft_pd):
+    names = models.feature_columns(ft, "linear")
+    lab = _split_pd(ft_pd)
+    mean, scale = _scaled(lab, names)
+    xs = (lab[names].astype(float).fillna(0.0).to_numpy() - mean) / scale
+    y = (lab[TARGET].to_numpy() > 0).astype(float)
+    tr = (lab.split == "train").to_numpy()
+    w = _newton_logistic(xs[tr], y[tr])
+    exp = 1 / (1 + np.exp(-(w[0] + xs @ w[1:])))
+    got = models.logistic_baseline(ft).toPandas().merge(
+        lab[["ticker", "date"]].assign(exp=exp), on=["ticker", "date"])
+    assert len(got) == len(lab)
+    assert np.abs(got.probability - got.exp).max() < 1e-3
+    acc = ((got.exp > 0.5).astype(int) == (got.merge(lab[["ticker", "date", TARGET]])[TARGET] > 0)
+           .astype(int))
+    assert got[got.split == "train"].accuracy.iloc[0] == pytest.approx(
+        acc[got.split == "train"].mean(), abs=0.01)
