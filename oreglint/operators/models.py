@@ -157,21 +157,39 @@ R_SCHEMA_FIELDS = [T.StructField("n", T.LongType()), T.StructField("k", T.Intege
 
 
 def r_rows(rows: DataFrame, names: list[str], target: str, keys: list[str]) -> DataFrame:
-    """One QR factor of the design [1, x, y] per ``keys`` group (for example per date)."""
+    """QR factors of the design [1, x, y]: one per ``keys`` group, or one per partition
+    when ``keys`` is empty (no shuffle).
+
+    Rows are hash-partitioned by the keys once; inside a partition the factors are
+    accumulated batch by batch (R of [R_so_far; new rows]), so a task holds one
+    (p + 2)-wide factor per key, never the key's rows.
+    """
     p = len(names)
     schema = T.StructType([*[rows.schema[k] for k in keys], *R_SCHEMA_FIELDS])
     x_cols = [F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(names)]
     data = rows.select(*keys, F.col(target).cast("double").alias("_y"), *x_cols)
-
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = pdf[[f"_x{i}" for i in range(p)]].to_numpy(dtype=float, na_value=np.nan)
-        y = pdf["_y"].to_numpy(dtype=float)
-        r = r_factor(design(x.reshape(len(y), p), y))
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update({"n": [len(y)], "k": [r.shape[0]], "r": [r.ravel().tolist()]})
-        return pd.DataFrame(row)
-
-    return data.groupBy(*keys).applyInPandas(per_group, schema)
+    if keys:
+        data = data.repartition(*keys)
+    xnames = [f"_x{i}" for i in range(p)]
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            groups = pdf.groupby(keys, sort=False) if keys else [((), pdf)]
+            for key, g in groups:
+                key = key if isinstance(key, tuple) else (key,)
+                x = g[xnames].to_numpy(dtype=float, na_value=np.nan).reshape(len(g), p)
+                a = design(x, g["_y"].to_numpy(dtype=float))
+                if key in acc:
+                    r_old, n_old = acc[key]
+                    acc[key] = (r_factor(np.vstack([r_old, a])), n_old + len(g))
+                else:
+                    acc[key] = (r_factor(a), len(g))
+        out = [{**dict(zip(keys, key)), "n": n, "k": r.shape[0], "r": r.ravel().tolist()}
+               for key, (r, n) in acc.items()]
+        yield pd.DataFrame(out, columns=[*keys, "n", "k", "r"])
+
+    return data.mapInPandas(per_partition, schema)
 
 
 def stack_r(factors: pd.DataFrame, width: int) -> tuple[np.ndarray, int]:
@@ -181,30 +199,48 @@ def stack_r(factors: pd.DataFrame, width: int) -> tuple[np.ndarray, int]:
     return r_factor(np.vstack(parts)), int(factors["n"].sum())
 
 
+def merge_factors(batches: Iterator[pd.DataFrame], keys: list[str], width: int) -> dict:
+    """Per key, the QR of all its factors in ``batches``, kept to one factor per key."""
+    acc: dict = {}
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        for key, g in pdf.groupby(keys, sort=False):
+            key = key if isinstance(key, tuple) else (key,)
+            r, n = stack_r(g, width)
+            if key in acc:
+                r_old, n_old = acc[key]
+                r, n = r_factor(np.vstack([r_old, r])), n_old + n
+            acc[key] = (r, n)
+    return acc
+
+
 def combine_r(factors: DataFrame, keys: list[str], width: int) -> DataFrame:
     """Merge the factors of each ``keys`` group into one factor (QR of their stack)."""
     schema = T.StructType([*[factors.schema[k] for k in keys], *R_SCHEMA_FIELDS])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        r, n = stack_r(pdf, width)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row.update({"n": [n], "k": [r.shape[0]], "r": [r.ravel().tolist()]})
-        return pd.DataFrame(row)
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = merge_factors(batches, keys, width)
+        out = [{**dict(zip(keys, key)), "n": n, "k": r.shape[0], "r": r.ravel().tolist()}
+               for key, (r, n) in acc.items()]
+        yield pd.DataFrame(out, columns=[*keys, "n", "k", "r"])
 
-    return factors.select(*keys, "n", "k", "r").groupBy(*keys).applyInPandas(merge, schema)
+    return factors.select(*keys, "n", "k", "r").repartition(*keys) \
+        .mapInPandas(per_partition, schema)
 
 
 def fit_linear(rows: DataFrame, names: list[str], target: str = TARGET,
                buckets: int = 64) -> dict:
     """Minimum-norm least squares of ``target`` on standardised ``names`` over ``rows``.
 
-    Factors are built per date, merged within ``buckets`` hash buckets of dates,
-    and the at most ``buckets`` remaining factors are merged on the driver.
+    Factors are built per partition (no shuffle), merged within ``buckets``
+    buckets of partitions, and the at most ``buckets`` remaining factors are merged
+    on the driver.
     """
     p = len(names)
     lab = rows.where(F.col(target).isNotNull())
-    per_date = r_rows(lab, names, target, ["date"])
-    bucketed = per_date.withColumn("_b", F.pmod(F.xxhash64("date"), F.lit(buckets)))
+    per_part = r_rows(lab, names, target, [])
+    bucketed = per_part.withColumn("_b", F.pmod(F.spark_partition_id(), F.lit(buckets)))
     merged = combine_r(bucketed, ["_b"], p + 2).select("n", "k", "r").toPandas()
     r, n = stack_r(merged, p + 2)
     model = solve_r(r, p, n)
@@ -361,16 +397,17 @@ def walk_forward_predict(ft: DataFrame, target: str = TARGET, min_train_periods:
                     "coef array<double>, intercept double, n long, r2 double, ic double")
     cols = ["fold_date", "mean", "scale", "coef", "intercept", "n", "r2", "ic"]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        r, n = stack_r(pdf, p + 2)
-        if n < min_train_rows:
-            return pd.DataFrame([], columns=cols)
-        m = solve_r(r, p, n)
-        return pd.DataFrame([{"fold_date": pdf["fold_date"].iloc[0], **{
-            c: m[c] for c in cols if c != "fold_date"}}], columns=cols)
-
-    models = fold_r.select("fold_date", "n", "k", "r").groupBy("fold_date") \
-        .applyInPandas(fit, model_schema)
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out = []
+        for (fold_date,), (r, n) in merge_factors(batches, ["fold_date"], p + 2).items():
+            if n < min_train_rows:
+                continue
+            m = solve_r(r, p, n)
+            out.append({"fold_date": fold_date, **{c: m[c] for c in cols if c != "fold_date"}})
+        yield pd.DataFrame(out, columns=cols)
+
+    models = fold_r.select("fold_date", "n", "k", "r").repartition("fold_date") \
+        .mapInPandas(fit, model_schema)
     x = features_array(names)
     scored = ft.select("ticker", F.col("date").alias("fold_date"), x.alias("_x")) \
         .join(models, "fold_date")

@@ -64,3 +64,36 @@ def test_live_rebalance_rerun_is_idempotent(spark, small_dir):
     a = _rows(incremental_jobs.live_rebalance(spark, small_dir))
     b = _rows(incremental_jobs.live_rebalance(spark, small_dir))
     assert a == b and len(a) > 0
+
+
+def test_freshness_windows_and_missing_data(spark):
+    as_of = dt.datetime(2025, 1, 8)
+    # made-up latest times for the test
+    latest = spark.createDataFrame(
+        [("fresh", dt.datetime(2025, 1, 7, 12)), ("stale", dt.datetime(2024, 12, 31)),
+         ("empty", None)], "dataset STRING, latest TIMESTAMP")
+    got = {r.dataset: r for r in incremental.data_freshness(latest, as_of).collect()}
+    assert got["fresh"].age_days == 0 and not got["fresh"].needs_update
+    assert got["fresh"].next_start is None and got["fresh"].next_end is None
+    assert got["stale"].age_days == 8 and got["stale"].needs_update
+    assert got["stale"].next_start == dt.datetime(2025, 1, 1) and got["stale"].next_end == as_of
+    assert got["empty"].needs_update and got["empty"].next_start == as_of - dt.timedelta(180)
+
+
+def test_positions_export_writes_json_by_side(spark, small_dir, tmp_path):
+    import json
+
+    from oreglint.operators import portfolio
+    from oreglint.plans import signals as signal_jobs
+    sig = signal_jobs.signal_set(spark, small_dir)
+    book = portfolio.books(sig, long_only=False)
+    now = portfolio.latest_book(book, portfolio.rebalance_calendar(sig))
+    rows = sinks.export_positions(spark, now, str(tmp_path / "out"))
+    assert rows.count() == now.count()
+    text = "".join(p.read_text() for p in (tmp_path / "out" / "positions.json").glob("part-*"))
+    doc = json.loads(text)
+    assert set(doc) == {"long", "short"}
+    weights = [p["weight"] for p in doc["long"]]
+    assert weights == sorted(weights, reverse=True)
+    empty = sinks.export_positions(spark, now.limit(0), str(tmp_path / "empty"))
+    assert empty.count() == 0 and empty.columns == ["ticker", "side", "percent", "dollars"]
