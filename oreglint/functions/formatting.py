@@ -50,3 +50,13 @@ def fixed_one_decimal(x: Column) -> Column:
                     (tenths % 10).cast("string"))
     return F.when(x.isNull(), F.lit(None).cast("string")) \
         .otherwise(F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body))
+
+
+def sql_literal(value: str) -> str:
+    """``value`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreglint.functions.formatting import sql_literal, sql_name
 from oreglint.operators.texts import substrings_of_lengths
 
 # Lexicon category -> output column, with the clamp applied to the summed weights.
@@ -56,10 +57,18 @@ def _clamp(col: Column, lo: float | None, hi: float | None) -> Column:
     return col
 
 
-def _hit_columns(lower: Column, entries) -> tuple[dict[str, Column], dict[str, str]]:
-    """One ``contains`` test per distinct phrase, shared by every score that needs it."""
+def _hit_columns(lower: Column, entries, text_col: str | None = None
+                 ) -> tuple[dict[str, Column], dict[str, str]]:
+    """One ``contains`` test per distinct phrase, shared by every score that needs it.
+
+    With a column name the tests are written as SQL text, one call per test
+    instead of several per expression node.
+    """
     phrases = sorted({p for _, p, _ in entries})
     names = {p: f"_hit{i}" for i, p in enumerate(phrases)}
+    if text_col is not None:
+        low = f"lower({sql_name(text_col)})"
+        return {names[p]: F.expr(f"contains({low}, {sql_literal(p)})") for p in phrases}, names
     return {names[p]: lower.contains(F.lit(p)) for p in phrases}, names
 
 
@@ -68,6 +77,14 @@ def _sum_of(flags: list[Column], value) -> Column:
     return sum(terms[1:], terms[0]) if terms else F.lit(0)
 
 
+def _sum_sql(flag_names: list[str], values: list[int]) -> Column:
+    """The sum of ``values`` over the true flags, as one SQL expression."""
+    if not flag_names:
+        return F.lit(0)
+    return F.expr(" + ".join(f"CASE WHEN {sql_name(n)} THEN {int(v)} ELSE 0 END"
+                             for n, v in zip(flag_names, values)))
+
+
 def _lexicon_columns(entries, names: dict[str, str]) -> dict[str, Column]:
     cols = {}
     for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items():
@@ -165,13 +182,34 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") ->
     model's counts read the same test results.
     """
     entries = lexicon_entries(lexicon)
-    hits, names = _hit_columns(F.lower(F.col(text_col)), entries)
-    scored = (texts.withColumns(hits)
-              .withColumns(_lexicon_columns(entries, names))
-              .withColumns(_stand_in_columns(entries, names, F.col(text_col)))
-              .drop(*hits)
-              .withColumn("sentiment_score", F.col("positive") - F.col("negative")))
-    return combined_sentiment(scored)
+    hits, names = _hit_columns(F.lower(F.col(text_col)), entries, text_col)
+    base = texts.columns
+    # Three narrow projections (fused into one stage by codegen): the phrase tests,
+    # then the per-category sums and the signed phrase counts, then the outputs.
+    tested = texts.select("*", *[e.alias(n) for n, e in hits.items()])
+    sums = {}
+    for cat in CATEGORY_COLUMNS:
+        mine = [(p, w) for c, p, w in entries if c == cat]
+        sums[f"_t_{cat}"] = _sum_sql([names[p] for p, _ in mine], [w for _, w in mine])
+    pos = sorted({p for _, p, w in entries if w > 0})
+    neg = sorted({p for _, p, w in entries if w < 0})
+    sums["_p"] = _sum_sql([names[x] for x in pos], [1] * len(pos))
+    sums["_n"] = _sum_sql([names[x] for x in neg], [1] * len(neg))
+    counted = tested.select(*base, *[c.alias(k) for k, c in sums.items()])
+    lex = {name: _clamp(F.col(f"_t_{cat}").cast("double") / F.lit(10.0), lo, hi)
+           for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items()}
+    ep, en, eu = F.exp(F.col("_p").cast("double")), F.exp(F.col("_n").cast("double")), \
+        F.lit(float(np.e))
+    blank = is_blank(F.col(text_col))
+    probs = {
+        "positive": F.when(blank, F.lit(BLANK_PROBABILITIES[0])).otherwise(ep / (ep + en + eu)),
+        "negative": F.when(blank, F.lit(BLANK_PROBABILITIES[1])).otherwise(en / (ep + en + eu)),
+        "neutral": F.when(blank, F.lit(BLANK_PROBABILITIES[2])).otherwise(eu / (ep + en + eu)),
+    }
+    out = counted.select(*base, *[c.alias(k) for k, c in lex.items()],
+                         *[c.alias(k) for k, c in probs.items()])
+    out = out.withColumn("sentiment_score", F.col("positive") - F.col("negative"))
+    return combined_sentiment(out)
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oreglint.functions.formatting import sql_literal, sql_name
+
 SECTOR = "SECTOR"
 
 # Largest dimension (distinct universe tickers) that is shipped to every task.
@@ -57,11 +59,18 @@ def universe_codes(universe: DataFrame, limit: int = INLINE_TICKERS) -> list[str
     return sorted(r[0] for r in rows)
 
 
-def ticker_tag(text: Column, tickers: list[str]) -> Column:
+def ticker_tag(text: Column, tickers: list[str], text_col: str | None = None) -> Column:
     """The smallest ticker whose lower-cased code occurs in the lower-cased text, else SECTOR.
 
-    Tests run in ascending ticker order, so the first hit is the smallest.
+    Tests run in ascending ticker order, so the first hit is the smallest.  With a
+    column name the test chain is written as one SQL expression.
     """
+    if text_col is not None:
+        low = f"lower({sql_name(text_col)})"
+        arms = " ".join(f"WHEN contains({low}, {sql_literal(t.lower())}) THEN {sql_literal(t)}"
+                        for t in tickers)
+        return F.expr(f"CASE {arms} ELSE {sql_literal(SECTOR)} END") if tickers \
+            else F.lit(SECTOR)
     low = F.lower(text)
     tag = F.lit(SECTOR)
     for t in reversed(tickers):
@@ -97,7 +106,8 @@ def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
     """Tag each article with the smallest universe ticker its text contains (any case), else SECTOR."""
     codes = universe_codes(universe)
     if codes is not None:
-        return articles.select(*key_cols, ticker_tag(F.col(text_col), codes).alias("ticker"))
+        return articles.select(*key_cols,
+                               ticker_tag(F.col(text_col), codes, text_col).alias("ticker"))
     return _tag_by_join(articles, universe, key_cols, text_col)
 
 
@@ -105,7 +115,7 @@ def tagged_topic_articles(topic_rows: DataFrame, universe: DataFrame) -> DataFra
     """Topic-feed text rows with their tag_tickers ticker attached."""
     codes = universe_codes(universe)
     if codes is not None:
-        return topic_rows.withColumn("ticker", ticker_tag(F.col("text"), codes))
+        return topic_rows.withColumn("ticker", ticker_tag(F.col("text"), codes, "text"))
     keys = ["fetch_id", "article_pos"]
     return topic_rows.join(_tag_by_join(topic_rows, universe, keys, "text"), keys, "inner")
 

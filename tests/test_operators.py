@@ -322,3 +322,20 @@ def test_tagging_join_path_agrees_with_inline_path(spark, small_dir):
     joined = texts._tag_by_join(topic, uni, keys, "text")
     assert inline.count() == joined.count()
     assert inline.exceptAll(joined).count() == 0
+
+
+def test_phrases_with_quotes_and_backslashes(spark):
+    # made-up lexicon and texts for the test
+    lex = spark.createDataFrame([("demand", "it's strong", 0.3), ("regulatory", "a\\b", -0.4),
+                                 ("demand", "Ban's", -0.3)],
+                                "category STRING, phrase STRING, weight DOUBLE")
+    df = spark.createDataFrame([("IT'S STRONG demand",), ("path a\\b here",), ("ban's end",)],
+                               "text STRING")
+    got = {r.text: r for r in scoring.score_texts(df, lex).collect()}
+    assert got["IT'S STRONG demand"].demand_score == pytest.approx(0.3)
+    assert got["path a\\b here"].regulatory_risk_score == pytest.approx(-0.4)
+    assert got["ban's end"].demand_score == pytest.approx(-0.3)
+    uni = spark.createDataFrame([("O'K",)], "ticker STRING")
+    arts = spark.createDataFrame([(1, 0, "so o'k then")], "fetch_id BIGINT, article_pos INT, "
+                                                          "text STRING")
+    assert texts.tag_tickers(arts, uni, ["fetch_id", "article_pos"]).first().ticker == "O'K"
