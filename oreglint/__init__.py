@@ -3,7 +3,9 @@
 The package turns landed news, forum, earnings, price and fund-holdings data into
 per-ticker sentiment and price features, model predictions, ranked books, trade
 lists and performance metrics.  Every operator is a lazy ``DataFrame -> DataFrame``
-function; the ``jobs`` module wires them to tables stored as Parquet.
+function (``oreglint.operators``); ``oreglint.plans`` wires them to the Parquet
+tables of a data folder, and ``oreglint.streaming`` keeps texts and the daily
+rollup current as payload files land.
 """
 
 __version__ = "0.1.0"
