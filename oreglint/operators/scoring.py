@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
-from oreglint.operators.texts import substrings_of_lengths
+from oreglint.functions.matching import substrings_of_lengths
 
 # Lexicon category -> output column, with the clamp applied to the summed weights.
 CATEGORY_COLUMNS = {

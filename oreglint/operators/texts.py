@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
+from oreglint.functions.matching import contains_join, substrings_of_lengths
 
 SECTOR = "SECTOR"
 
@@ -31,21 +32,6 @@ def _first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str])
     return agg.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
-def substrings_of_lengths(text: Column, lengths: list[int]) -> Column:
-    """All distinct substrings of ``text`` whose length is one of ``lengths``."""
-    def cut(k: int):
-        # F.transform reads a two-argument function as (element, index), so the
-        # length must be bound by a closure, not a default argument.
-        return lambda i: F.substring(text, i, k)
-
-    parts = []
-    for k in sorted(set(lengths)):
-        parts.append(F.when(F.length(text) >= k,
-                            F.transform(F.sequence(F.lit(1), F.length(text) - k + 1), cut(k)))
-                     .otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.flatten(F.array(*parts)))
-
-
 # Largest universe tagged by inline ``contains`` tests; larger ones use the substring join.
 INLINE_TICKERS = 5_000
 
@@ -168,12 +154,17 @@ def collect_texts(company_rows: DataFrame, topic_dedup: DataFrame, min_chars: in
                        "data_source", "tone")
 
 
+# Largest term list tested inline; a longer one is matched by a substring join.
+INLINE_TERMS = 1_000
+
+
 def topic_lookback_filter(texts: DataFrame, terms: DataFrame, as_of=None,
                           days_back: int = 30) -> DataFrame:
     """Texts of the ``days_back`` days up to ``as_of`` that contain any topic term (any case).
 
-    ``terms`` is a one-column (``term``) table of configured search terms; it is a
-    small dimension and is broadcast into a semi-join.
+    ``terms`` is a one-column (``term``) table of search terms.  A bounded list
+    becomes one OR of ``contains`` tests in the filter (no join); a longer one is
+    matched by a fixed-length substring equi-join and a semi-join on the text key.
     """
     t = terms.select(F.lower("term").alias("_term")).where(F.col("_term").isNotNull()).distinct()
     if as_of is None:
@@ -181,7 +172,17 @@ def topic_lookback_filter(texts: DataFrame, terms: DataFrame, as_of=None,
     as_of_col = F.lit(as_of).cast("timestamp")
     in_range = texts.where(F.col("timestamp").between(
         as_of_col - F.make_dt_interval(F.lit(days_back)), as_of_col))
-    return in_range.join(F.broadcast(t), F.lower("text").contains(F.col("_term")), "left_semi")
+    rows = t.limit(INLINE_TERMS + 1).collect()
+    if len(rows) <= INLINE_TERMS:
+        if not rows:
+            return in_range.where(F.lit(False))
+        low = "lower(`text`)"
+        cond = " OR ".join(f"contains({low}, {sql_literal(r[0])})" for r in sorted(rows))
+        return in_range.where(F.expr(cond))
+    keys = ["text", "timestamp"]
+    lowered = in_range.select(*keys, F.lower("text").alias("_lower"))
+    hits = contains_join(t, "_term", lowered, "_lower").select(*keys).distinct()
+    return in_range.join(hits, keys, "left_semi")
 
 
 def align_market_close(ts: Column) -> Column:

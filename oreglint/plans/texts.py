@@ -180,3 +180,40 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts with stand-in classifier, lexicon and combined scores, written as the scored
     texts table."""
     return _write_and_read(spark, scored_texts(spark, data_dir), "scored_texts")
+
+
+def _one_score(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    t = texts_table(spark, data_dir)
+    return scoring.lexicon_scores(t, lexicon(spark, data_dir)).select("text", "timestamp", column)
+
+
+def supply_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supply-risk lexicon score of every text (floored at -1)."""
+    return _one_score(spark, data_dir, "supply_risk_score")
+
+
+def demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand lexicon score of every text (clamped to [-1, 1])."""
+    return _one_score(spark, data_dir, "demand_score")
+
+
+def cost_pressure_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost-pressure lexicon score of every text (floored at -1)."""
+    return _one_score(spark, data_dir, "cost_pressure_score")
+
+
+def regulatory_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regulatory-risk lexicon score of every text (floored at -1)."""
+    return _one_score(spark, data_dir, "regulatory_risk_score")
+
+
+def production_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production lexicon score of every text (clamped to [-1, 1])."""
+    return _one_score(spark, data_dir, "production_sentiment")
+
+
+def combined_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blend of model score and lexicon scores for every text, with its inputs."""
+    s = scored_texts(spark, data_dir)
+    return s.select("text", "timestamp", "sentiment_score", *scoring.SCORE_COLUMNS,
+                    "combined_sentiment")

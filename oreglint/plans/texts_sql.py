@@ -350,7 +350,21 @@ SELECT * FROM daily WHERE date >= (SELECT max(date) FROM daily) - INTERVAL 180 D
 CLASSIFY_SENTIMENT_SQL = "WITH " + SCORED_CTE + """
 SELECT text, timestamp, positive, negative, neutral, sentiment_score FROM scored"""
 
+ONE_SCORE_SQL = {
+    name: "WITH " + LEXICON_CTE + f"""
+SELECT text, timestamp, {name} FROM lexicon"""
+    for name in ("supply_risk_score", "demand_score", "cost_pressure_score",
+                 "regulatory_risk_score", "production_sentiment")
+}
+
+COMBINED_SENTIMENT_SQL = "WITH " + SCORED_CTE + """
+SELECT text, timestamp, sentiment_score, supply_risk_score, demand_score, cost_pressure_score,
+       regulatory_risk_score, production_sentiment, combined_sentiment
+FROM scored"""
+
 STATEMENTS = {
+    **ONE_SCORE_SQL,
+    "combined_sentiment": COMBINED_SENTIMENT_SQL,
     "classify_sentiment": CLASSIFY_SENTIMENT_SQL,
     "stream_text_ingest": STREAM_TEXT_INGEST_SQL,
     "stream_daily_sentiment": STREAM_DAILY_SENTIMENT_SQL,

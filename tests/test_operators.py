@@ -339,3 +339,14 @@ def test_phrases_with_quotes_and_backslashes(spark):
     arts = spark.createDataFrame([(1, 0, "so o'k then")], "fetch_id BIGINT, article_pos INT, "
                                                           "text STRING")
     assert texts.tag_tickers(arts, uni, ["fetch_id", "article_pos"]).first().ticker == "O'K"
+
+
+def test_lookback_join_path_agrees_with_inline_path(spark, small_dir, monkeypatch):
+    from oreglint.plans import texts as text_jobs
+    t = text_jobs.texts_table(spark, small_dir)
+    terms = read_table(spark, small_dir, "topic_news").select(F.col("query").alias("term"))
+    inline = texts.topic_lookback_filter(t, terms)
+    monkeypatch.setattr(texts, "INLINE_TERMS", 0)
+    joined = texts.topic_lookback_filter(t, terms)
+    assert inline.count() == joined.count() > 0
+    assert inline.exceptAll(joined).count() == 0
