@@ -195,3 +195,43 @@ def test_logistic_baseline_matches_newton(ft, ft_pd):
            .astype(int))
     assert got[got.split == "train"].accuracy.iloc[0] == pytest.approx(
         acc[got.split == "train"].mean(), abs=0.01)
+
+
+def test_boosted_trees_recover_a_planted_signal(spark):
+    # made-up panel for the test: the label is a step function of rsi plus noise
+    rng = np.random.default_rng(7)
+    rows = []
+    for d in range(60):
+        for t in range(20):
+            rsi, sma = float(rng.uniform(0, 100)), float(rng.normal())
+            y = (0.02 if rsi > 50 else -0.02) + float(rng.normal(0, 0.002))
+            rows.append((f"T{t:02d}", dt_day(d), rsi, sma, y))
+    df = spark.createDataFrame(rows, "ticker STRING, date DATE, rsi DOUBLE, sma_5 DOUBLE, "
+                                     "forward_return_5d DOUBLE")
+    out, model, names = models.boosted_ranker(df)
+    test = out.where("split = 'test'").first()
+    assert test.r2 > 0.8 and test.ic > 0.9
+    imp = dict(models.tree_importance(model, names))
+    assert imp["rsi"] > imp["sma_5"]
+
+
+def dt_day(i):
+    import datetime as dt
+    return dt.date(2024, 1, 1) + dt.timedelta(days=i)
+
+
+def test_feature_matrix_matches_pandas(ft, ft_pd):
+    names = models.feature_columns(ft, "tree")
+    got = models.feature_matrix(ft, "tree").toPandas()
+    assert all(list(n) == names for n in got.feature_names)
+    merged = got.merge(ft_pd, on=["ticker", "date"])
+    exp = merged[names].astype(float).fillna(0.0).to_numpy()
+    assert np.allclose(np.stack(merged.features.to_numpy()), exp)
+
+
+def test_feature_table_fills_features_but_not_labels(ft):
+    from oreglint.operators.prices import LABELS, TECHNICAL_FEATURES
+    nulls = ft.select(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c)
+                        for c in TECHNICAL_FEATURES + LABELS]).first()
+    assert all(nulls[c] == 0 for c in TECHNICAL_FEATURES)
+    assert nulls["forward_return_21d"] > 0
