@@ -38,3 +38,8 @@ def contains_join(left: DataFrame, needle: str, right: DataFrame, hay: str,
         "_g", F.substring(needle, 1, gram))
     grams = right.select("*", F.explode(substrings_of_lengths(F.col(hay), lengths)).alias("_g"))
     return probe.join(grams, "_g").where(F.col(hay).contains(F.col(needle))).drop("_g")
+
+
+def whole_word_pattern(phrase: str) -> str:
+    """A Java regular expression matching ``phrase`` only between non-alphanumerics."""
+    return r"(?<![\p{L}\p{N}])\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E(?![\p{L}\p{N}])"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
-from oreglint.functions.matching import substrings_of_lengths
+from oreglint.functions.matching import substrings_of_lengths, whole_word_pattern
 
 # Lexicon category -> output column, with the clamp applied to the summed weights.
 CATEGORY_COLUMNS = {
@@ -57,15 +57,19 @@ def _clamp(col: Column, lo: float | None, hi: float | None) -> Column:
     return col
 
 
-def _hit_columns(lower: Column, entries, text_col: str | None = None
-                 ) -> tuple[dict[str, Column], dict[str, str]]:
+def _hit_columns(lower: Column, entries, text_col: str | None = None,
+                 whole_words: bool = False) -> tuple[dict[str, Column], dict[str, str]]:
     """One ``contains`` test per distinct phrase, shared by every score that needs it.
 
     With a column name the tests are written as SQL text, one call per test
-    instead of several per expression node.
+    instead of several per expression node.  ``whole_words`` requires a phrase to
+    stand between non-alphanumeric characters instead of matching inside words.
     """
     phrases = sorted({p for _, p, _ in entries})
     names = {p: f"_hit{i}" for i, p in enumerate(phrases)}
+    if whole_words:
+        low_col = F.lower(F.col(text_col)) if text_col is not None else lower
+        return {names[p]: low_col.rlike(whole_word_pattern(p)) for p in phrases}, names
     if text_col is not None:
         low = f"lower({sql_name(text_col)})"
         return {names[p]: F.expr(f"contains({low}, {sql_literal(p)})") for p in phrases}, names
@@ -175,14 +179,15 @@ def combined_sentiment(scored: DataFrame) -> DataFrame:
                  + F.col("production_sentiment")))
 
 
-def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
+def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
+                whole_words: bool = False) -> DataFrame:
     """Texts with stand-in class probabilities, lexicon scores and the combined sentiment.
 
     Each phrase is tested once per text; both the lexicon scores and the stand-in
     model's counts read the same test results.
     """
     entries = lexicon_entries(lexicon)
-    hits, names = _hit_columns(F.lower(F.col(text_col)), entries, text_col)
+    hits, names = _hit_columns(F.lower(F.col(text_col)), entries, text_col, whole_words)
     base = texts.columns
     # Three narrow projections (fused into one stage by codegen): the phrase tests,
     # then the per-category sums and the signed phrase counts, then the outputs.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
-from oreglint.functions.matching import contains_join, substrings_of_lengths
+from oreglint.functions.matching import contains_join, substrings_of_lengths, whole_word_pattern
 
 SECTOR = "SECTOR"
 
@@ -45,12 +45,21 @@ def universe_codes(universe: DataFrame, limit: int = INLINE_TICKERS) -> list[str
     return sorted(r[0] for r in rows)
 
 
-def ticker_tag(text: Column, tickers: list[str], text_col: str | None = None) -> Column:
+def ticker_tag(text: Column, tickers: list[str], text_col: str | None = None,
+               whole_words: bool = False) -> Column:
     """The smallest ticker whose lower-cased code occurs in the lower-cased text, else SECTOR.
 
     Tests run in ascending ticker order, so the first hit is the smallest.  With a
-    column name the test chain is written as one SQL expression.
+    column name the test chain is written as one SQL expression.  ``whole_words``
+    requires the code to stand between non-alphanumerics ('UX' no longer matches
+    inside 'luxury').
     """
+    if whole_words:
+        low = F.lower(text)
+        tag = F.lit(SECTOR)
+        for t in reversed(tickers):
+            tag = F.when(low.rlike(whole_word_pattern(t.lower())), F.lit(t)).otherwise(tag)
+        return tag
     if text_col is not None:
         low = f"lower({sql_name(text_col)})"
         arms = " ".join(f"WHEN contains({low}, {sql_literal(t.lower())}) THEN {sql_literal(t)}"
@@ -88,12 +97,15 @@ def _tag_by_join(articles: DataFrame, universe: DataFrame, key_cols: list[str],
 
 
 def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", whole_words: bool = False) -> DataFrame:
     """Tag each article with the smallest universe ticker its text contains (any case), else SECTOR."""
     codes = universe_codes(universe)
     if codes is not None:
-        return articles.select(*key_cols,
-                               ticker_tag(F.col(text_col), codes, text_col).alias("ticker"))
+        return articles.select(*key_cols, ticker_tag(F.col(text_col), codes, text_col,
+                                                     whole_words).alias("ticker"))
+    if whole_words:
+        raise ValueError("whole-word tagging needs a universe of at most "
+                         f"{INLINE_TICKERS} tickers")
     return _tag_by_join(articles, universe, key_cols, text_col)
 
 

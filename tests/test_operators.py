@@ -350,3 +350,30 @@ def test_lookback_join_path_agrees_with_inline_path(spark, small_dir, monkeypatc
     joined = texts.topic_lookback_filter(t, terms)
     assert inline.count() == joined.count() > 0
     assert inline.exceptAll(joined).count() == 0
+
+
+def test_whole_word_matching_option(spark, lexicon):
+    df = spark.createDataFrame([("urban wheat fields",), ("a ban on work in the heat",)],
+                               "text STRING")
+    got = {r.text: r for r in scoring.score_texts(df, lexicon, whole_words=True).collect()}
+    assert got["urban wheat fields"].regulatory_risk_score == 0.0
+    assert got["urban wheat fields"].supply_risk_score == 0.0
+    assert got["a ban on work in the heat"].regulatory_risk_score == pytest.approx(-0.4)
+    assert got["a ban on work in the heat"].supply_risk_score == pytest.approx(-0.1)
+    arts = spark.createDataFrame([(1, 0, "Luxury metals rally"), (2, 0, "UX shares rise")],
+                                 "fetch_id BIGINT, article_pos INT, text STRING")
+    uni = spark.createDataFrame([("UX",)], "ticker STRING")
+    tags = {r.fetch_id: r.ticker for r in texts.tag_tickers(
+        arts, uni, ["fetch_id", "article_pos"], whole_words=True).collect()}
+    assert tags == {1: "SECTOR", 2: "UX"}
+
+
+def test_weighted_backtest_option(spark):
+    book = spark.createDataFrame(
+        [("m", D0, "long", "A", 0.75, 0.10), ("m", D0, "long", "B", 0.25, -0.10)],
+        "model STRING, date DATE, side STRING, ticker STRING, weight DOUBLE, realised DOUBLE")
+    cal = spark.createDataFrame([("m", D0, None)], "model STRING, date DATE, prev_date DATE")
+    eq = backtest.side_returns(book, cal).first()
+    wt = backtest.side_returns(book, cal, weighted=True).first()
+    assert eq.long_return == pytest.approx(0.0) and wt.long_return == pytest.approx(0.05)
+    assert wt.short_return == 0.0 and wt.num_long == 2
