@@ -6,10 +6,11 @@ independent check of the Spark jobs; each lives beside its job's module.
 
 from __future__ import annotations
 
-from oreglint.plans import (incremental_sql, pipelines_sql, prices_sql, signals_sql, texts_sql,
-                            universe_sql)
+from oreglint.plans import (features_sql, incremental_sql, pipelines_sql, prices_sql, signals_sql,
+                            texts_sql, universe_sql)
 
-_MODULES = (texts_sql, prices_sql, signals_sql, universe_sql, incremental_sql, pipelines_sql)
+_MODULES = (texts_sql, prices_sql, signals_sql, universe_sql, incremental_sql, pipelines_sql,
+            features_sql)
 
 
 def oracle_queries() -> dict[str, str]:
