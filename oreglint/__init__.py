@@ -8,4 +8,12 @@ tables of a data folder, and ``oreglint.streaming`` keeps texts and the daily
 rollup current as payload files land.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Python workers (model fits, the classifier) are shipped
+# with their code, so executors need not have this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

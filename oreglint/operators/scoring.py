@@ -9,6 +9,8 @@ substrings of the lengths the phrases have and equi-joined to the phrases.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -242,14 +244,29 @@ class PhraseCountModel:
         return out
 
 
-_MODELS: dict[int, object] = {}
+_CACHE_MODULE = "_oreglint_worker_models"
+
+
+def _worker_models() -> dict:
+    """A model cache that lives as long as the Python worker process.
+
+    Worker code is shipped by value, so its own globals are rebuilt for every task;
+    the cache hangs off ``sys.modules`` instead, which a reused worker keeps.
+    """
+    holder = sys.modules.get(_CACHE_MODULE)
+    if holder is None:
+        holder = types.ModuleType(_CACHE_MODULE)
+        holder.models = {}
+        sys.modules[_CACHE_MODULE] = holder
+    return holder.models
 
 
 def _worker_model(key: int, factory: Callable[[], object]):
-    model = _MODELS.get(key)
+    models = _worker_models()
+    model = models.get(key)
     if model is None:
         model = factory()
-        _MODELS[key] = model
+        models[key] = model
     return model
 
 

@@ -377,3 +377,27 @@ def test_weighted_backtest_option(spark):
     wt = backtest.side_returns(book, cal, weighted=True).first()
     assert eq.long_return == pytest.approx(0.0) and wt.long_return == pytest.approx(0.05)
     assert wt.short_return == 0.0 and wt.num_long == 2
+
+
+class CountingModel:
+    """Made-up model for the test: counts how many times it is built in a worker."""
+
+    max_tokens = None
+
+    def __init__(self):
+        import sys
+        sys.modules.setdefault("_test_model_builds", type(sys)("_test_model_builds"))
+        holder = sys.modules["_test_model_builds"]
+        holder.n = getattr(holder, "n", 0) + 1
+        self.builds = holder.n
+
+    def predict_logits(self, batch):
+        return np.array([[float(self.builds), 0.0, 0.0] for _ in batch])
+
+
+def test_model_is_built_once_per_worker(spark):
+    df = spark.createDataFrame([("text %d" % i,) for i in range(400)], "text STRING") \
+        .repartition(1)
+    first = scoring.classify_sentiment(df, CountingModel, batch_rows=10).toPandas()
+    # one task over many Arrow batches: every row saw the first build
+    assert first.positive.nunique() == 1
