@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreglint.llm import bpe, html_text, language_model, neighbours, packing, top_k, vectors
+from oreglint.llm import bpe, html_text, language_model, near_duplicates, neighbours, packing, quality, top_k, toxicity, vectors
 from oreglint.llm.storage import table
 
 #: How the rank files' vocabularies split texts into pieces.
@@ -32,6 +32,27 @@ def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.search(rows, F.col("vec_id") % QUERY_STEP == 0, 5)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.group_documents(table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from four fifths of the labels."""
+    labels = table(spark, data_dir, "labels").select("doc_id", "quality")
+    scored = quality.score_documents(table(spark, data_dir, "documents"), labels, share_of_ids("doc_id", 5) != 0)
+    return scored.select("doc_id", (share_of_ids("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores and toxic spans of all documents, learned from four fifths of the labels."""
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scored = toxicity.score_documents(table(spark, data_dir, "documents").select("doc_id", "text"), labels, share_of_ids("doc_id", 5) != 0)
+    return scored.select("doc_id", (share_of_ids("doc_id", 5) == 0).alias("held_out"), "toxicity.score",
+                         (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"), "toxicity.spans")
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near others by cosine for every 50th vector, found through a k-means tree."""
     rows = vectors.usable(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
