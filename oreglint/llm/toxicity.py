@@ -5,7 +5,7 @@ more toxic than clean documents than chance allows mark the toxic tokens of the
 documents.  The field learns from runs of tokens so labelled, with the word, its
 beginnings and its length as features and a score for each pair of neighbouring states.
 For every text, forward and backward passes give each token's probability of lying in a
-toxic span.  The highest of these and their sum, through a logistic curve fitted on the
+toxic span.  The highest of these and their sum over the spans, through a logistic curve fitted on the
 labelled documents, make the document's score.
 
 The field is fitted on at most LABELLED documents of each class, chosen by the hash of
@@ -30,9 +30,9 @@ from oreglint.llm.storage import keep_keys, stored
 from oreglint.llm.words import Words, chunks, mix, split_words
 
 #: Labelled documents of each class that the field is fitted on.
-LABELLED = 10_000
+LABELLED = 5_000
 #: Tokens that form one chain, and runs that one document gives for fitting.
-RUN, RUNS_OF_DOCUMENT = 32, 4
+RUN, RUNS_OF_DOCUMENT = 32, 3
 #: Lengths in bytes of the word beginnings that are features; size of the weight table.
 HEADS, WEIGHTS = (3, 4, 5), 1 << 18
 #: Probability from which a token is reported as part of a span.
@@ -92,13 +92,13 @@ def marginals(emission: np.ndarray, filled: np.ndarray, pairs: np.ndarray, first
     return both[:, :, 1] / both.sum(axis=2)
 
 
-def fit_field(features: np.ndarray, states: np.ndarray, filled: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fit_field(features: np.ndarray, states: np.ndarray, filled: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights, pair scores and first scores of largest penalised likelihood, by adaptive gradient steps."""
     weights, pairs, first = np.zeros(WEIGHTS), np.zeros((2, 2)), np.zeros(2)
     moved = [np.full(x.shape, 1e-6) for x in (weights, pairs, first)]
     rng = np.random.default_rng(3)
     for _ in range(rounds):
-        for part in np.array_split(rng.permutation(len(features)), max(1, len(features) // 512)):
+        for part in np.array_split(rng.permutation(len(features)), max(1, len(features) // 1024)):
             f, y, m = features[part], states[part], filled[part]
             emission = np.where(m, weights[f].sum(axis=2), 0.0)
             ahead, back = passes(emission, m, pairs, first)
@@ -136,9 +136,9 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def evidence_of(texts: list[bytes], field: Field) -> tuple[np.ndarray, Words, np.ndarray]:
-    """Per text: log odds of the most toxic token and log of the expected toxic tokens; and every token's probability."""
+    """Per text: log odds of the most toxic token and log of the sum over toxic spans; and every token's probability."""
     words, features = token_features(texts)
-    most, total = np.full(len(texts), 1e-6), np.full(len(texts), 1e-6)
+    most, total = np.full(len(texts), 1e-6), np.zeros(len(texts))
     p = np.zeros(len(words.text))
     if len(p):
         run, place = runs(words, len(texts))
@@ -147,9 +147,9 @@ def evidence_of(texts: list[bytes], field: Field) -> tuple[np.ndarray, Words, np
         filled[run, place] = True
         p = marginals(emission, filled, field.pairs, field.first)[run, place]
         np.maximum.at(most, words.text, p)
-        total += np.bincount(words.text, np.where(p > 0.01, p, 0), len(texts))
+        total += np.bincount(words.text, np.where(p >= SPAN, p, 0), len(texts))
     most = np.clip(most, 1e-6, 1 - 1e-6)
-    return np.column_stack([np.log(most / (1 - most)), np.log(total)]), words, p
+    return np.column_stack([np.log(most / (1 - most)), np.log1p(total)]), words, p
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -> DataFrame:
