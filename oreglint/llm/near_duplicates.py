@@ -14,9 +14,11 @@ segment gets a signature.  Sets of sizes r and s can link only if they differ in
 * sets of up to seven shingles can differ in one at most.  They offer the whole set and
   its neighbours with one shingle deleted.
 
-Sets that meet under a signature are compared exactly, from their texts.  Only what can join
-two groups is compared: first one partner of each set, then pairs of sets that are still in
-different groups.  No pair is left out for the size of a group.
+For each set, counts of its shingles in cells of the hash space are kept.  Two sets differ in at
+least as many shingles as their counts do, which rules out most unrelated sets that meet under a
+signature.  The others are compared exactly, from their texts.  Only what can join two groups is
+compared: first one partner of each set, then pairs of sets that are still in different groups.
+No pair is left out for the size of a group.
 
 Null and blank texts have empty sets and link with nothing.  Documents with equal sets count
 once in all comparisons.  Repeated rows are returned each.
@@ -126,8 +128,40 @@ def signatures(text: np.ndarray, value: np.ndarray, size: np.ndarray, cost: np.n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def cell_counts(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set, how many shingles fall into equal cells of the hash space, of which there is one for two to four shingles."""
+    power = np.ceil(np.log2(np.maximum(size, 8) / 4)).astype(np.int64)
+    end = np.cumsum(1 << power)
+    start = end - (1 << power)
+    cell = start[text] + (value >> (64 - power[text]).astype(np.uint64)).astype(np.int64)
+    # A count above 255 is cut: the difference of two cut counts is never larger than the real one.
+    data = np.minimum(np.bincount(cell, minlength=int(end[-1]) if len(end) else 0), 255).astype(np.uint8).tobytes()
+    return [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+
+
+def can_link(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` (places in ``cells``) can overlap enough, by their sizes and counts."""
+    keep = np.maximum(size[a], size[b]) * LINK[0] <= np.minimum(size[a], size[b]) * LINK[1]
+    width = np.array([len(c) for c in cells])
+    swap = width[a] < width[b]
+    wide, narrow = np.where(swap, b, a), np.where(swap, a, b)
+    table, row = {}, np.zeros(len(cells), np.int64)
+    for w in np.unique(width):
+        own = np.flatnonzero(width == w)
+        row[own] = np.arange(len(own))
+        table[w] = np.frombuffer(b"".join([cells[i] for i in own]), np.uint8).reshape(len(own), w)
+    for w, v in {*zip(width[wide[keep]].tolist(), width[narrow[keep]].tolist())}:
+        these = np.flatnonzero(keep & (width[wide] == w) & (width[narrow] == v))
+        for at in np.array_split(these, 1 + len(these) * w // CHUNK_BYTES):
+            # Neighbouring cells are added up where one set has more of them.
+            left = table[w][row[wide[at]]].reshape(len(at), v, w // v).sum(axis=2, dtype=np.int32)
+            differ = np.abs(left - table[v][row[narrow[at]]]).sum(axis=1)
+            keep[at] = differ * 7 <= size[a[at]] + size[b[at]]
+    return keep
+
+
 def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, key, size) of every document's set, and about how often signatures occur by cell."""
+    """(doc_id, key, size, cells) of every document's set, and about how often signatures occur by cell."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cost = np.zeros(CELLS, np.int64)
@@ -136,9 +170,10 @@ def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 text, value = shingles(run)
                 key, size = set_keys(text, value, len(run))
                 cost += np.bincount((signatures(text, value, size, None)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[first: first + len(run)], "key": key.view(np.int64), "size": size, "cost": None})
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[first: first + len(run)], "key": key.view(np.int64), "size": size,
+                                    "cells": cell_counts(text, value, size), "cost": None})
         if cost.any():
-            yield pd.DataFrame({"doc_id": [None], "key": [None], "size": [None], "cost": [zlib.compress(cost.astype(np.int64).tobytes(), 1)]})
+            yield pd.DataFrame({"doc_id": [None], "key": [None], "size": [None], "cells": [None], "cost": [zlib.compress(cost.astype(np.int64).tobytes(), 1)]})
 
     def add(key, rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(CELLS, np.int64)
@@ -146,7 +181,7 @@ def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
             total += np.frombuffer(zlib.decompress(data), np.int64)
         return pd.DataFrame({"cost": [zlib.compress(total.tobytes(), 1)]})
 
-    out = stored(docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, key long, size long, cost binary"), "sets")
+    out = stored(docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, key long, size long, cells binary, cost binary"), "sets")
     parts = out.where("cost is not null").withColumn("part", F.monotonically_increasing_id() % 16)
     total = np.zeros(CELLS, np.int64)
     for r in parts.groupBy("part").applyInPandas(add, "cost binary").collect():
@@ -250,35 +285,66 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
-def across(members: DataFrame, label: DataFrame) -> DataFrame:
-    """Pairs of members (sign, size, node) of one signature that are in different components."""
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of nodes that sizes and counts don't rule out; ``sets`` has node, size and cells."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            n = np.arange(len(rows))
+            keep = can_link([*rows["cells_a"], *rows["cells_b"]], np.concatenate([rows["size_a"], rows["size_b"]]), n, n + len(rows))
+            yield rows.loc[keep, ["a", "b"]]
+
+    side = {c: sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("cells").alias(f"cells_{c}")) for c in ("a", "b")}
+    return pairs.join(side["a"], "a").join(side["b"], "b").mapInPandas(check, "a long, b long")
+
 
-    def pair(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("size")
-        size, node, component = (rows[c].to_numpy() for c in ("size", "node", "component"))
-        end = np.searchsorted(size, size * LINK[1] // LINK[0], "right")
-        found = []
-        for i in range(len(rows)):
-            j = np.arange(i + 1, end[i])
-            j = j[component[j] != component[i]]
-            found.append(np.stack([np.minimum(node[i], node[j]), np.maximum(node[i], node[j])]))
-        a, b = np.concatenate(found, axis=1)
-        return pd.DataFrame({"a": a, "b": b})
+def across(members: DataFrame) -> DataFrame:
+    """Pairs of nodes under one signature that are in different components and can link.
 
-    rows = members.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = rows.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
-    return rows.join(mixed, "sign", "left_semi").groupBy("sign").applyInPandas(pair, "a long, b long").distinct()
+    ``members`` has sign, node, component, size and cells.
+    """
+
+    def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for rows in batches:
+            if held and rows["sign"].iloc[-1] == held[0]["sign"].iloc[0]:
+                held.append(rows)
+                continue
+            rows = pd.concat([*held, rows], ignore_index=True)
+            last = rows["sign"] == rows["sign"].iloc[-1]
+            held = [rows[last]]
+            yield from pairs_of(rows[~last])
+        if held:
+            yield from pairs_of(pd.concat(held))
+
+    def pairs_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        sign, node, component, size = (rows[c].to_numpy() for c in ("sign", "node", "component", "size"))
+        # Rows are sorted by sign and size, so a row's possible partners follow it without a gap.
+        later = np.searchsorted(sign, sign, "right") - np.arange(len(rows)) - 1
+        cells, total = rows["cells"].to_list(), np.cumsum(later)
+        for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(total // 200_000)) + 1):
+            a = np.repeat(at, later[at])
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later[at]) - later[at], later[at])
+            apart = component[a] != component[b]
+            a, b = a[apart], b[apart]
+            if len(a):
+                near = can_link(cells, size, a, b)
+                a, b = node[a[near]], node[b[near]]
+                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return members.repartition("sign").sortWithinPartitions("sign", "size").mapInPandas(pair, "a long, b long").distinct()
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; the component is the smallest id that links lead to."""
     sets, cost = profile(docs)
     first = stored(sets.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("node")), "first-documents")
+    known = stored(first.join(sets.select(F.col("doc_id").alias("node"), "size", "cells").dropDuplicates(["node"]), "node"), "first-sets")
     met = stored(meetings(offers(docs, cost)), "meetings")
 
     name = {c: first.select(F.col("key").alias(c), F.col("node").alias(f"node_{c}")) for c in ("a", "b")}
     pairs = met.where("sign is null").select("a", "b").distinct().join(name["a"], "a").join(name["b"], "b")
-    pairs = stored(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), "pairs")
+    pairs = stored(possible(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), known), "pairs")
 
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = linked(docs, tried)
@@ -293,9 +359,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
     links = links.union(linked(docs, rest))
     label = components(links)
 
-    members = met.where("sign is not null").select("sign", F.col("a").alias("size"), F.col("b").alias("key")).distinct()
-    members = members.join(first, "key").select("sign", "size", "node")
-    rest = stored(across(members, label).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+    members = met.where("sign is not null").select("sign", F.col("b").alias("key")).distinct().join(first, "key").join(label, "node", "left")
+    members = stored(members.select("sign", "node", F.coalesce("component", "node").alias("component")), "members")
+    mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
+    members = members.join(mixed, "sign", "left_semi").join(known.drop("key"), "node")
+    rest = stored(across(members).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
     more = linked(docs, rest)
     if not more.isEmpty():
         label = components(links.union(more))
