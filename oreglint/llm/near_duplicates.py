@@ -17,7 +17,8 @@ segment gets a signature.  Sets of sizes r and s can link only if they differ in
 For each set, counts of its shingles in cells of the hash space are kept.  Two sets differ in at
 least as many shingles as their counts do, which rules out most unrelated sets that meet under a
 signature.  The others are compared exactly, from their texts.  Only what can join two groups is
-compared: first one partner of each set, then pairs of sets that are still in different groups.
+compared: first each set with the partner that it shares most signatures with, then one set of each
+group under a signature, and last all pairs under a signature that are still in different groups.
 No pair is left out for the size of a group.
 
 Null and blank texts have empty sets and link with nothing.  Documents with equal sets count
@@ -205,46 +206,39 @@ def offers(docs: DataFrame, cost: np.ndarray) -> DataFrame:
 
 
 def meetings(offered: DataFrame) -> DataFrame:
-    """Pairs of sets under one signature, and members of signatures with more than three sets.
+    """Which sets share signatures, as rows (sign, key, other, n) of two kinds.
 
-    Rows (sign, a, b): with sign null, a pair of each set with the first under its signature
-    and with the one before it; otherwise b is a member of ``sign`` of size a.
+    With ``sign``: the set ``key`` is one of several under it.  Without: ``key`` has met the set
+    ``other``, the first under their signature, ``n`` times.
     """
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"sign": [], "key": [], "size": []}, dtype=np.int64)
-        count = 0
+        held, count = pd.DataFrame({"sign": [], "key": [], "size": []}, dtype=np.int64), 0
         for rows in batches:
-            # ``held`` has the first three sets of the last signature, and the last one seen.
+            # ``held`` has the first and the latest of the ``count`` sets seen under the last signature.
             past = len(held)
             sign, key, size = (np.concatenate([held[c].to_numpy(np.int64), rows[c].to_numpy(np.int64)]) for c in ("sign", "key", "size"))
             new = np.ones(len(sign), bool)
             new[1:] = (np.diff(sign) != 0) | (np.diff(key) != 0)
-            new[:past] = True
             sign, key, size = sign[new], key[new], size[new]
             start = np.flatnonzero(np.diff(sign, prepend=sign[:1] - 1))
             length = np.diff(np.append(start, len(sign)))
-            first = np.repeat(start, length)
-            rank = np.arange(len(sign)) - first
+            first, several = np.repeat(start, length), np.repeat(length > 1, length)
             fresh = np.arange(len(sign)) >= past
-            star, chain = np.flatnonzero(fresh & (rank > 0)), np.flatnonzero(fresh & (rank > 1))
-            a, b = np.concatenate([first[star], chain - 1]), np.concatenate([star, chain])
+            b = np.flatnonzero(fresh & (np.arange(len(sign)) > first))
+            a = first[b]
             near = np.maximum(size[a], size[b]) * LINK[0] <= np.minimum(size[a], size[b]) * LINK[1]
-            a, b = key[a[near]], key[b[near]]
-            pair = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-            total = np.repeat(length, length)
-            # Members that an earlier batch has listed aren't listed again.
-            member = (total > 3) & (fresh | (count <= 3))
-            yield pd.DataFrame({"sign": None, "a": pair[0], "b": pair[1]})
-            yield pd.DataFrame({"sign": sign[member], "a": size[member], "b": key[member]})
+            pair, n = np.unique(np.stack([key[a[near]], key[b[near]]]), axis=1, return_counts=True)
+            member = several & (fresh | (count == 1))
+            yield pd.DataFrame({"sign": None, "key": pair[1], "other": pair[0], "n": n})
+            yield pd.DataFrame({"sign": sign[member], "key": key[member], "other": None, "n": None})
             if len(sign):
-                last = start[-1]
-                count = length[-1] if last >= past or not past else max(count, length[-1])
-                keep = np.unique([*range(last, min(last + 3, len(sign))), len(sign) - 1])
+                keep = np.unique([start[-1], len(sign) - 1])
+                count = len(keep)
                 held = pd.DataFrame({"sign": sign[keep], "key": key[keep], "size": size[keep]})
 
     together = offered.repartition("sign").sortWithinPartitions("sign", "key")
-    return together.mapInPandas(meet, "sign long, a long, b long")
+    return together.mapInPandas(meet, "sign long, key long, other long, n long")
 
 
 def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -285,19 +279,6 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
-def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes that sizes and counts don't rule out; ``sets`` has node, size and cells."""
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            n = np.arange(len(rows))
-            keep = can_link([*rows["cells_a"], *rows["cells_b"]], np.concatenate([rows["size_a"], rows["size_b"]]), n, n + len(rows))
-            yield rows.loc[keep, ["a", "b"]]
-
-    side = {c: sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("cells").alias(f"cells_{c}")) for c in ("a", "b")}
-    return pairs.join(side["a"], "a").join(side["b"], "b").mapInPandas(check, "a long, b long")
-
-
 def across(members: DataFrame) -> DataFrame:
     """Pairs of nodes under one signature that are in different components and can link.
 
@@ -342,31 +323,22 @@ def group_documents(docs: DataFrame) -> DataFrame:
     known = stored(first.join(sets.select(F.col("doc_id").alias("node"), "size", "cells").dropDuplicates(["node"]), "node"), "first-sets")
     met = stored(meetings(offers(docs, cost)), "meetings")
 
-    name = {c: first.select(F.col("key").alias(c), F.col("node").alias(f"node_{c}")) for c in ("a", "b")}
-    pairs = met.where("sign is null").select("a", "b").distinct().join(name["a"], "a").join(name["b"], "b")
-    pairs = stored(possible(pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")), known), "pairs")
-
-    tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = linked(docs, tried)
-    label = components(links)
-
-    def apart(pairs: DataFrame) -> DataFrame:
-        group = {c: label.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in ("a", "b")}
-        pairs = pairs.join(group["a"], "a", "left").join(group["b"], "b", "left")
-        return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-
-    rest = stored(apart(pairs).join(tried, ["a", "b"], "left_anti"), "pairs-apart")
-    links = links.union(linked(docs, rest))
+    often = met.where("sign is null").groupBy("key", "other").agg(F.sum("n").alias("n"))
+    partner = often.groupBy("key").agg(F.max(F.struct("n", "other"))["other"].alias("other"))
+    pairs = partner.join(first.withColumnRenamed("node", "a"), "key").join(first.select(F.col("key").alias("other"), F.col("node").alias("b")), "other")
+    links = linked(docs, stored(pairs.select("a", "b"), "pairs"))
     label = components(links)
 
-    members = met.where("sign is not null").select("sign", F.col("b").alias("key")).distinct().join(first, "key").join(label, "node", "left")
-    members = stored(members.select("sign", "node", F.coalesce("component", "node").alias("component")), "members")
-    mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
-    members = members.join(mixed, "sign", "left_semi").join(known.drop("key"), "node")
-    rest = stored(across(members).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    more = linked(docs, rest)
-    if not more.isEmpty():
-        label = components(links.union(more))
+    members = stored(met.where("sign is not null").select("sign", "key").distinct().join(first, "key").select("sign", "node"), "members")
+    for whole in (False, True):
+        rows = members.join(label, "node", "left").select("sign", "node", F.coalesce("component", "node").alias("component"))
+        if not whole:
+            rows = rows.groupBy("sign", "component").agg(F.min("node").alias("node"))
+        mixed = rows.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
+        more = linked(docs, stored(across(rows.join(mixed, "sign", "left_semi").join(known.drop("key"), "node")), "pairs-across"))
+        if not more.isEmpty():
+            links = links.union(more)
+            label = components(links)
 
     found = sets.join(first, "key", "left").join(label, "node", "left")
     return found.select("doc_id", F.col("size").alias("n_shingles"),
