@@ -43,3 +43,9 @@ def contains_join(left: DataFrame, needle: str, right: DataFrame, hay: str,
 def whole_word_pattern(phrase: str) -> str:
     """A Java regular expression matching ``phrase`` only between non-alphanumerics."""
     return r"(?<![\p{L}\p{N}])\Q" + phrase.replace(r"\E", r"\E\\E\Q") + r"\E(?![\p{L}\p{N}])"
+
+
+def stands_alone(text: Column, phrase: Column) -> Column:
+    """Whether ``phrase``, a column, stands in ``text`` between non-alphanumerics."""
+    quoted = F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.regexp_like(text, F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), quoted, F.lit(r"\E(?![\p{L}\p{N}])")))

@@ -123,6 +123,10 @@ def r_factor(a: np.ndarray) -> np.ndarray:
     return np.linalg.qr(a, mode="r")
 
 
+# A column whose spread is a smaller share than this of its size counts as constant.
+CONSTANT = 1e-11
+
+
 def solve_r(r: np.ndarray, p: int, n_rows: int) -> dict:
     """Fit on the rows whose stacked design [1, x, y] has factor ``r``.
 
@@ -134,13 +138,16 @@ def solve_r(r: np.ndarray, p: int, n_rows: int) -> dict:
     ata = r.T @ r
     n = ata[0, 0]
     mean = ata[0, 1:p + 1] / n
-    var = np.maximum(np.diag(ata)[1:p + 1] / n - mean * mean, 0.0)
-    sd = np.sqrt(var)
-    scale = np.where(sd > 0, sd, 1.0)
+    # Below its first row, R holds the columns less their means: no large numbers cancel.
+    # What rounding leaves of a constant column there is tiny beside the column itself.
+    sd = np.sqrt(np.sum(r[1:, 1:p + 1] ** 2, axis=0) / n)
+    constant = sd <= CONSTANT * np.sqrt(np.diag(ata)[1:p + 1] / n)
+    scale = np.where(constant, 1.0, sd)
     t = np.eye(p + 2)
     t[0, 1:p + 1] = -mean / scale
     t[1:p + 1, 1:p + 1] = np.diag(1.0 / scale)
     b = r @ t
+    b[:, 1:p + 1][:, constant] = 0.0
     a, rhs = b[:, :p + 1], b[:, p + 1]
     sol, *_ = np.linalg.lstsq(a, rhs, rcond=np.finfo(float).eps * max(n_rows, p + 1))
     sse = float(np.sum((a @ sol - rhs) ** 2))

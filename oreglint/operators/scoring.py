@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
-from oreglint.functions.matching import substrings_of_lengths, whole_word_pattern
+from oreglint.functions.matching import stands_alone, substrings_of_lengths, whole_word_pattern
 
 # Lexicon category -> output column, with the clamp applied to the summed weights.
 CATEGORY_COLUMNS = {
@@ -31,8 +32,12 @@ CATEGORY_COLUMNS = {
 }
 SCORE_COLUMNS = [c for c, _ in CATEGORY_COLUMNS.values()]
 
-# Phrases turned into inline expressions; beyond this the join path is used.
-MAX_INLINE_PHRASES = 2_000
+# Lexicons up to this size become inline tests; larger ones are joined.
+MAX_INLINE_PHRASES = 300
+# Phrases that the stand-in model may hold in a worker.
+MAX_MODEL_PHRASES = 200_000
+# Weights are summed as whole numbers of this unit, so that their order doesn't matter.
+WEIGHT_UNIT = 10_000
 
 # Class probabilities given to blank text (no evidence either way).
 BLANK_PROBABILITIES = (0.33, 0.33, 0.34)
@@ -40,15 +45,16 @@ BLANK_PROBABILITIES = (0.33, 0.33, 0.34)
 _BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
 
-def lexicon_entries(lexicon: DataFrame) -> list[tuple[str, str, int]]:
-    """The lexicon as (category, lower-cased phrase, weight in tenths), size-checked."""
-    lex = (lexicon.select("category", F.lower("phrase").alias("phrase"),
-                          F.round(F.col("weight") * 10).cast("int").alias("tenths"))
-           .distinct())
-    rows = lex.limit(MAX_INLINE_PHRASES + 1).collect()
-    if len(rows) > MAX_INLINE_PHRASES:
-        raise OverflowError("lexicon too large to inline")
-    return [(r.category, r.phrase, r.tenths) for r in rows]
+def _entries(lexicon: DataFrame) -> DataFrame:
+    """(category, phrase, units): lower-cased phrases with their weights in whole units."""
+    return lexicon.select("category", F.lower("phrase").alias("phrase"),
+                          F.round(F.col("weight") * WEIGHT_UNIT).cast("long").alias("units")).distinct()
+
+
+def lexicon_entries(lexicon: DataFrame, limit: int = MAX_MODEL_PHRASES) -> list[tuple[str, str, int]] | None:
+    """The lexicon as (category, lower-cased phrase, weight in units), or None beyond ``limit``."""
+    rows = _entries(lexicon).limit(limit + 1).collect()
+    return None if len(rows) > limit else [tuple(r) for r in rows]
 
 
 def _clamp(col: Column, lo: float | None, hi: float | None) -> Column:
@@ -59,30 +65,6 @@ def _clamp(col: Column, lo: float | None, hi: float | None) -> Column:
     return col
 
 
-def _hit_columns(lower: Column, entries, text_col: str | None = None,
-                 whole_words: bool = False) -> tuple[dict[str, Column], dict[str, str]]:
-    """One ``contains`` test per distinct phrase, shared by every score that needs it.
-
-    With a column name the tests are written as SQL text, one call per test
-    instead of several per expression node.  ``whole_words`` requires a phrase to
-    stand between non-alphanumeric characters instead of matching inside words.
-    """
-    phrases = sorted({p for _, p, _ in entries})
-    names = {p: f"_hit{i}" for i, p in enumerate(phrases)}
-    if whole_words:
-        low_col = F.lower(F.col(text_col)) if text_col is not None else lower
-        return {names[p]: low_col.rlike(whole_word_pattern(p)) for p in phrases}, names
-    if text_col is not None:
-        low = f"lower({sql_name(text_col)})"
-        return {names[p]: F.expr(f"contains({low}, {sql_literal(p)})") for p in phrases}, names
-    return {names[p]: lower.contains(F.lit(p)) for p in phrases}, names
-
-
-def _sum_of(flags: list[Column], value) -> Column:
-    terms = [F.when(f, F.lit(value(i))).otherwise(F.lit(0)) for i, f in enumerate(flags)]
-    return sum(terms[1:], terms[0]) if terms else F.lit(0)
-
-
 def _sum_sql(flag_names: list[str], values: list[int]) -> Column:
     """The sum of ``values`` over the true flags, as one SQL expression."""
     if not flag_names:
@@ -91,85 +73,80 @@ def _sum_sql(flag_names: list[str], values: list[int]) -> Column:
                              for n, v in zip(flag_names, values)))
 
 
-def _lexicon_columns(entries, names: dict[str, str]) -> dict[str, Column]:
-    cols = {}
-    for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items():
+def _sums_inline(texts: DataFrame, entries, text_col: str, whole_words: bool) -> DataFrame:
+    """Phrase sums from one test per distinct phrase, in projections that codegen fuses."""
+    phrases = sorted({p for _, p, _ in entries})
+    names = {p: f"_hit{i}" for i, p in enumerate(phrases)}
+    low = f"lower({sql_name(text_col)})"
+    tests = [F.lower(F.col(text_col)).rlike(whole_word_pattern(p)) if whole_words
+             else F.expr(f"contains({low}, {sql_literal(p)})") for p in phrases]
+    sums = {}
+    for cat in CATEGORY_COLUMNS:
         mine = [(p, w) for c, p, w in entries if c == cat]
-        tenths = _sum_of([F.col(names[p]) for p, _ in mine], lambda i, m=mine: m[i][1])
-        cols[name] = _clamp(tenths.cast("double") / F.lit(10.0), lo, hi)
-    return cols
+        sums[f"_t_{cat}"] = _sum_sql([names[p] for p, _ in mine], [w for _, w in mine])
+    for name, sign in (("_p", 1), ("_n", -1)):
+        mine = sorted({p for _, p, w in entries if w * sign > 0})
+        sums[name] = _sum_sql([names[p] for p in mine], [1] * len(mine))
+    tested = texts.select("*", *[t.alias(names[p]) for p, t in zip(phrases, tests)])
+    return tested.select(*texts.columns, *[c.alias(k) for k, c in sums.items()])
 
 
-def _stand_in_columns(entries, names: dict[str, str], text: Column) -> dict[str, Column]:
-    pos = sorted({p for _, p, w in entries if w > 0})
-    neg = sorted({p for _, p, w in entries if w < 0})
-    p = _sum_of([F.col(names[x]) for x in pos], lambda i: 1).cast("double")
-    n = _sum_of([F.col(names[x]) for x in neg], lambda i: 1).cast("double")
-    ep, en, eu = F.exp(p), F.exp(n), F.lit(float(np.e))
-    z = ep + en + eu
-    blank = is_blank(text)
-    return {
-        "positive": F.when(blank, F.lit(BLANK_PROBABILITIES[0])).otherwise(ep / z),
-        "negative": F.when(blank, F.lit(BLANK_PROBABILITIES[1])).otherwise(en / z),
-        "neutral": F.when(blank, F.lit(BLANK_PROBABILITIES[2])).otherwise(eu / z),
-    }
-
-
-def _joined_hits(texts: DataFrame, lexicon: DataFrame, key_cols: list[str],
-                 lower_col: str) -> DataFrame:
-    """(keys, category, phrase, tenths) for every distinct phrase present, by equi-join."""
-    lex = (lexicon.select("category", F.lower("phrase").alias("_k"),
-                          F.round(F.col("weight") * 10).cast("int").alias("tenths"))
-           .where(F.length("_k") > 0).distinct())
+def _sums_joined(texts: DataFrame, lexicon: DataFrame, text_col: str, whole_words: bool) -> DataFrame:
+    """The same sums for a lexicon of any size: substrings of each distinct text meet the phrases.
+
+    The text itself, never null, is the key on which the sums come back.
+    """
+    lex = _entries(lexicon).where(F.length("phrase") > 0).withColumnRenamed("phrase", "_k")
     lengths = [r[0] for r in lex.select(F.length("_k")).distinct().collect()]
-    grams = texts.select(*key_cols, F.explode(
-        substrings_of_lengths(F.col(lower_col), lengths)).alias("_k"))
-    return grams.join(lex, "_k")
+    keyed = texts.withColumn("_low", F.lower(F.coalesce(F.col(text_col), F.lit(""))))
+    grams = keyed.select("_low").distinct().select("_low", F.explode(substrings_of_lengths(F.col("_low"), lengths)).alias("_k"))
+    hits = grams.join(lex, "_k")
+    if whole_words:
+        hits = hits.where(stands_alone(F.col("_low"), F.col("_k")))
+    sums = hits.groupBy("_low").agg(
+        *[F.sum(F.when(F.col("category") == c, F.col("units"))).alias(f"_t_{c}") for c in CATEGORY_COLUMNS],
+        F.count_distinct(F.when(F.col("units") > 0, F.col("_k"))).alias("_p"),
+        F.count_distinct(F.when(F.col("units") < 0, F.col("_k"))).alias("_n"))
+    added = [c for c in sums.columns if c != "_low"]
+    return keyed.join(sums, "_low", "left").select(*texts.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in added])
 
 
-def lexicon_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-                   key_cols: tuple[str, ...] = ("text", "timestamp"), entries=None) -> DataFrame:
-    """Append the five lexicon score columns to ``texts``.
+def _phrase_sums(texts: DataFrame, lexicon: DataFrame, text_col: str, whole_words: bool) -> DataFrame:
+    """``texts`` with the summed weights by category and the numbers of positive and negative phrases."""
+    entries = lexicon_entries(lexicon, MAX_INLINE_PHRASES)
+    if entries is None:
+        return _sums_joined(texts, lexicon, text_col, whole_words)
+    return _sums_inline(texts, entries, text_col, whole_words)
 
-    A lexicon of bounded size becomes one projection of ``contains`` tests; a larger
-    one is matched by an equi-join of text substrings against the phrases.
-    """
-    lower_col = "_lower_text"
-    t = texts.withColumn(lower_col, F.lower(F.col(text_col)))
-    try:
-        entries = entries if entries is not None else lexicon_entries(lexicon)
-    except OverflowError:
-        entries = None
-    if entries is not None:
-        hits, names = _hit_columns(F.col(lower_col), entries)
-        return (t.withColumns(hits).withColumns(_lexicon_columns(entries, names))
-                .drop(lower_col, *hits))
-    keys = list(key_cols)
-    hits = _joined_hits(t.select(*keys, lower_col).distinct(), lexicon, keys, lower_col)
-    sums = hits.groupBy(*keys).pivot("category", list(CATEGORY_COLUMNS)).agg(F.sum("tenths"))
-    cols = {}
-    for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items():
-        cols[name] = _clamp(F.coalesce(F.col(f"`{cat}`"), F.lit(0)).cast("double") / 10.0, lo, hi)
-    scored = sums.withColumns(cols).select(*keys, *SCORE_COLUMNS)
-    out = t.drop(lower_col).join(scored, keys, "left")
-    return out.fillna(0.0, subset=SCORE_COLUMNS)
+
+def _score_columns() -> list[Column]:
+    return [_clamp(F.col(f"_t_{cat}").cast("double") / F.lit(float(WEIGHT_UNIT)), lo, hi).alias(name)
+            for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items()]
+
+
+def _probability_columns(text: Column) -> list[Column]:
+    """Softmax of the logits (positive phrases, negative phrases, 1)."""
+    ep, en, eu = F.exp(F.col("_p").cast("double")), F.exp(F.col("_n").cast("double")), F.lit(float(np.e))
+    return [F.when(is_blank(text), F.lit(blank)).otherwise(e / (ep + en + eu)).alias(name)
+            for name, e, blank in zip(("positive", "negative", "neutral"), (ep, en, eu), BLANK_PROBABILITIES)]
 
 
 def is_blank(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).rlike(_BLANK_PATTERN)
 
 
-def stand_in_probabilities(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-                           entries=None) -> DataFrame:
+def lexicon_scores(texts: DataFrame, lexicon: DataFrame, text_col: str = "text", whole_words: bool = False) -> DataFrame:
+    """Append the five lexicon score columns to ``texts``."""
+    return _phrase_sums(texts, lexicon, text_col, whole_words).select(*texts.columns, *_score_columns())
+
+
+def stand_in_probabilities(texts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Deterministic stand-in classifier as built-in expressions.
 
-    p and n count the distinct lexicon phrases present with positive and negative
-    weight; the class probabilities are the softmax of the logits (p, n, 1).
+    Its logits count the distinct lexicon phrases present with positive and with negative weight.
     """
-    entries = entries if entries is not None else lexicon_entries(lexicon)
-    hits, names = _hit_columns(F.lower(F.col(text_col)), entries)
-    t = texts.withColumns(hits).withColumns(_stand_in_columns(entries, names, F.col(text_col)))
-    return t.drop(*hits).withColumn("sentiment_score", F.col("positive") - F.col("negative"))
+    out = _phrase_sums(texts, lexicon, text_col, False).select(*texts.columns, *_probability_columns(F.col(text_col)))
+    return out.withColumn("sentiment_score", F.col("positive") - F.col("negative"))
 
 
 def combined_sentiment(scored: DataFrame) -> DataFrame:
@@ -188,35 +165,9 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     Each phrase is tested once per text; both the lexicon scores and the stand-in
     model's counts read the same test results.
     """
-    entries = lexicon_entries(lexicon)
-    hits, names = _hit_columns(F.lower(F.col(text_col)), entries, text_col, whole_words)
-    base = texts.columns
-    # Three narrow projections (fused into one stage by codegen): the phrase tests,
-    # then the per-category sums and the signed phrase counts, then the outputs.
-    tested = texts.select("*", *[e.alias(n) for n, e in hits.items()])
-    sums = {}
-    for cat in CATEGORY_COLUMNS:
-        mine = [(p, w) for c, p, w in entries if c == cat]
-        sums[f"_t_{cat}"] = _sum_sql([names[p] for p, _ in mine], [w for _, w in mine])
-    pos = sorted({p for _, p, w in entries if w > 0})
-    neg = sorted({p for _, p, w in entries if w < 0})
-    sums["_p"] = _sum_sql([names[x] for x in pos], [1] * len(pos))
-    sums["_n"] = _sum_sql([names[x] for x in neg], [1] * len(neg))
-    counted = tested.select(*base, *[c.alias(k) for k, c in sums.items()])
-    lex = {name: _clamp(F.col(f"_t_{cat}").cast("double") / F.lit(10.0), lo, hi)
-           for cat, (name, (lo, hi)) in CATEGORY_COLUMNS.items()}
-    ep, en, eu = F.exp(F.col("_p").cast("double")), F.exp(F.col("_n").cast("double")), \
-        F.lit(float(np.e))
-    blank = is_blank(F.col(text_col))
-    probs = {
-        "positive": F.when(blank, F.lit(BLANK_PROBABILITIES[0])).otherwise(ep / (ep + en + eu)),
-        "negative": F.when(blank, F.lit(BLANK_PROBABILITIES[1])).otherwise(en / (ep + en + eu)),
-        "neutral": F.when(blank, F.lit(BLANK_PROBABILITIES[2])).otherwise(eu / (ep + en + eu)),
-    }
-    out = counted.select(*base, *[c.alias(k) for k, c in lex.items()],
-                         *[c.alias(k) for k, c in probs.items()])
-    out = out.withColumn("sentiment_score", F.col("positive") - F.col("negative"))
-    return combined_sentiment(out)
+    summed = _phrase_sums(texts, lexicon, text_col, whole_words)
+    out = summed.select(*texts.columns, *_score_columns(), *_probability_columns(F.col(text_col)))
+    return combined_sentiment(out.withColumn("sentiment_score", F.col("positive") - F.col("negative")))
 
 
 # ---------------------------------------------------------------------------
@@ -244,6 +195,8 @@ class PhraseCountModel:
         return out
 
 
+# Models that a worker keeps; the oldest goes first.
+WORKER_MODELS = 2
 _CACHE_MODULE = "_oreglint_worker_models"
 
 
@@ -261,12 +214,13 @@ def _worker_models() -> dict:
     return holder.models
 
 
-def _worker_model(key: int, factory: Callable[[], object]):
+def _worker_model(key: str, factory: Callable[[], object]):
     models = _worker_models()
     model = models.get(key)
     if model is None:
-        model = factory()
-        models[key] = model
+        while len(models) >= WORKER_MODELS:
+            models.pop(next(iter(models)))
+        model = models[key] = factory()
     return model
 
 
@@ -282,7 +236,7 @@ def classify_sentiment(texts: DataFrame, model_factory: Callable[[], object],
 
     Blank text gets 0.33, 0.33, 0.34.  Each row's result depends only on its text.
     """
-    key = id(model_factory)
+    key = uuid.uuid4().hex
 
     @F.pandas_udf("positive double, negative double, neutral double")
     def _classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -311,6 +265,8 @@ def classify_sentiment(texts: DataFrame, model_factory: Callable[[], object],
 def phrase_count_factory(lexicon: DataFrame) -> Callable[[], PhraseCountModel]:
     """A factory for the stand-in model built from a (size-checked) lexicon."""
     entries = lexicon_entries(lexicon)
+    if entries is None:
+        raise ValueError(f"the stand-in model holds at most {MAX_MODEL_PHRASES} phrases")
     pos = sorted({p for _, p, w in entries if w > 0})
     neg = sorted({p for _, p, w in entries if w < 0})
     return lambda: PhraseCountModel(pos, neg)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.functions.formatting import sql_literal, sql_name
-from oreglint.functions.matching import contains_join, substrings_of_lengths, whole_word_pattern
+from oreglint.functions.matching import contains_join, stands_alone, substrings_of_lengths, whole_word_pattern
 
 SECTOR = "SECTOR"
 
@@ -33,7 +33,7 @@ def _first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str])
 
 
 # Largest universe tagged by inline ``contains`` tests; larger ones use the substring join.
-INLINE_TICKERS = 5_000
+INLINE_TICKERS = 300
 
 
 def universe_codes(universe: DataFrame, limit: int = INLINE_TICKERS) -> list[str] | None:
@@ -74,7 +74,7 @@ def ticker_tag(text: Column, tickers: list[str], text_col: str | None = None,
 
 
 def _tag_by_join(articles: DataFrame, universe: DataFrame, key_cols: list[str],
-                 text_col: str) -> DataFrame:
+                 text_col: str, whole_words: bool = False) -> DataFrame:
     """Tagging for a universe too large to inline.
 
     Each text is cut into its substrings of the lengths tickers have (a handful),
@@ -87,13 +87,15 @@ def _tag_by_join(articles: DataFrame, universe: DataFrame, key_cols: list[str],
     lengths = [r["_len"] for r in stats if r["_len"] and r["_len"] > 0]
     if not lengths:
         return articles.select(*key_cols, F.lit(SECTOR).alias("ticker"))
-    grams = articles.select(*key_cols, F.explode(
-        substrings_of_lengths(F.lower(F.col(text_col)), lengths)).alias("_k"))
+    texts = articles.select(F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("_low")).distinct()
+    grams = texts.select("_low", F.explode(substrings_of_lengths(F.col("_low"), lengths)).alias("_k"))
     n_uni = sum(r["_n"] for r in stats)
-    right = F.broadcast(uni) if n_uni <= BROADCAST_ROWS else uni
-    hits = grams.join(right, "_k").groupBy(*key_cols).agg(F.min("_t").alias("_hit"))
-    return (articles.select(*key_cols).join(hits, key_cols, "left")
-            .select(*key_cols, F.coalesce("_hit", F.lit(SECTOR)).alias("ticker")))
+    hits = grams.join(F.broadcast(uni) if n_uni <= BROADCAST_ROWS else uni, "_k")
+    if whole_words:
+        hits = hits.where(stands_alone(F.col("_low"), F.col("_k")))
+    tags = hits.groupBy("_low").agg(F.min("_t").alias("_hit"))
+    keyed = articles.select(*key_cols, F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("_low"))
+    return keyed.join(tags, "_low", "left").select(*key_cols, F.coalesce("_hit", F.lit(SECTOR)).alias("ticker"))
 
 
 def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
@@ -103,10 +105,7 @@ def tag_tickers(articles: DataFrame, universe: DataFrame, key_cols: list[str],
     if codes is not None:
         return articles.select(*key_cols, ticker_tag(F.col(text_col), codes, text_col,
                                                      whole_words).alias("ticker"))
-    if whole_words:
-        raise ValueError("whole-word tagging needs a universe of at most "
-                         f"{INLINE_TICKERS} tickers")
-    return _tag_by_join(articles, universe, key_cols, text_col)
+    return _tag_by_join(articles, universe, key_cols, text_col, whole_words)
 
 
 def tagged_topic_articles(topic_rows: DataFrame, universe: DataFrame) -> DataFrame:
