@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 MATRIX_BYTES = 256
 #: Pieces whose ids a task remembers.
 REMEMBERED = 400_000
+#: Characters of text whose new pieces are encoded together.
+GROUP_CHARACTERS = 1_000_000
 _ROWS = 1 << 14
 _SLOTS = 1 << 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -178,13 +180,14 @@ def encoder(spark: SparkSession, tokens: list[bytes], pattern: str):
         pairs, split = PairTable(vocabulary), regex.compile(pattern).findall
         known: dict[str, bytes] = {}
         for texts in batches:
-            found = []
-            for text in texts:
-                pieces = split(text) if text else []
-                new = [p for p in set(pieces) if p not in known]
-                if new:
-                    known.update(zip(new, encode_pieces([p.encode("utf-8", "surrogatepass") for p in new], rank, pairs)))
-                found.append(b"".join([known[p] for p in pieces]))
+            found: list[bytes] = []
+            # New pieces of many texts are encoded together: short matrices cost as much as long ones.
+            group = np.cumsum([len(t or "") for t in texts]) // GROUP_CHARACTERS
+            for g in np.unique(group):
+                pieces = [split(t) if t else [] for t in texts[group == g]]
+                new = list(set().union(*pieces).difference(known))
+                known.update(zip(new, encode_pieces([p.encode("utf-8", "surrogatepass") for p in new], rank, pairs)))
+                found += [b"".join([known[p] for p in own]) for own in pieces]
                 if len(known) > REMEMBERED:
                     known.clear()
             yield pd.Series(found, dtype=object)
