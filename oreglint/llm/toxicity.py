@@ -122,14 +122,17 @@ def fit_field(features: np.ndarray, states: np.ndarray, filled: np.ndarray, roun
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic curve over documents' evidence, classes weighted alike; more evidence never lowers a score."""
+    """Logistic curve over documents' evidence; more evidence never lowers a score.
+
+    Documents count alike, not classes: where some toxic labels are wrong, equal classes would
+    turn texts without toxic spans into toxic ones.
+    """
     centre, spread = evidence.mean(axis=0), evidence.std(axis=0) + 1e-9
     x = np.column_stack([(evidence - centre) / spread, np.ones(len(evidence))])
-    weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
     b = np.zeros(x.shape[1])
     for _ in range(1000):
         p = 1 / (1 + np.exp(-x @ b))
-        b += x.T @ (weight * (toxic - p)) - 1e-3 * b
+        b += x.T @ (toxic - p) / len(x) - 1e-3 * b
         b[:-1] = np.maximum(b[:-1], 0)
     slope = b[:-1] / spread
     return np.append(slope, b[-1] - slope @ centre)
