@@ -14,9 +14,9 @@ segment gets a signature.  Sets of sizes r and s can link only if they differ in
 * sets of up to seven shingles can differ in one at most.  They offer the whole set and
   its neighbours with one shingle deleted.
 
-For each set, counts of its shingles in cells of the hash space are kept.  Two sets differ in at
-least as many shingles as their counts do, which rules out most unrelated sets that meet under a
-signature.  The others are compared exactly, from their texts.  Only what can join two groups is
+For each set, it is kept which cells of the hash space hold an odd number of its shingles.  Two
+sets differ in at least as many shingles as cells, which rules out nearly all pairs that meet under
+a signature without being similar enough.  The others are compared exactly, from their texts.  Only what can join two groups is
 compared: first one partner of each set, then pairs of sets that are still in different groups.
 No pair is left out for the size of a group.
 
@@ -128,34 +128,36 @@ def signatures(text: np.ndarray, value: np.ndarray, size: np.ndarray, cost: np.n
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def cell_counts(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
-    """For each set, how many shingles fall into equal cells of the hash space, of which there is one for two to four shingles."""
-    power = np.ceil(np.log2(np.maximum(size, 8) / 4)).astype(np.int64)
+def parities(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """For each set, a bit for every cell of the hash space: whether it holds an odd number of shingles.
+
+    There are two to four cells for each shingle.
+    """
+    power = np.maximum(6, np.ceil(np.log2(2 * size + 1))).astype(np.int64)
     end = np.cumsum(1 << power)
     start = end - (1 << power)
-    cell = start[text] + (value >> (64 - power[text]).astype(np.uint64)).astype(np.int64)
-    # A count above 255 is cut: the difference of two cut counts is never larger than the real one.
-    data = np.minimum(np.bincount(cell, minlength=int(end[-1]) if len(end) else 0), 255).astype(np.uint8).tobytes()
-    return [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+    cell = start[text] + (value & ((np.uint64(1) << power.astype(np.uint64)) - np.uint64(1))[text]).astype(np.int64)
+    data = np.packbits(np.bincount(cell, minlength=int(end[-1]) if len(end) else 0) & 1 == 1, bitorder="little").tobytes()
+    return [data[a:b] for a, b in zip((start // 8).tolist(), (end // 8).tolist())]
 
 
 def can_link(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets ``a`` and ``b`` (places in ``cells``) can overlap enough, by their sizes and counts."""
+    """Whether sets ``a`` and ``b`` (places in ``cells``) can overlap enough, by their sizes and parities."""
     keep = np.maximum(size[a], size[b]) * LINK[0] <= np.minimum(size[a], size[b]) * LINK[1]
-    width = np.array([len(c) for c in cells])
+    width = np.array([len(c) // 8 for c in cells])
     swap = width[a] < width[b]
     wide, narrow = np.where(swap, b, a), np.where(swap, a, b)
     table, row = {}, np.zeros(len(cells), np.int64)
     for w in np.unique(width):
         own = np.flatnonzero(width == w)
         row[own] = np.arange(len(own))
-        table[w] = np.frombuffer(b"".join([cells[i] for i in own]), np.uint8).reshape(len(own), w)
+        table[w] = np.frombuffer(b"".join([cells[i] for i in own]), np.uint64).reshape(len(own), w)
     for w, v in {*zip(width[wide[keep]].tolist(), width[narrow[keep]].tolist())}:
         these = np.flatnonzero(keep & (width[wide] == w) & (width[narrow] == v))
-        for at in np.array_split(these, 1 + len(these) * w // CHUNK_BYTES):
-            # Neighbouring cells are added up where one set has more of them.
-            left = table[w][row[wide[at]]].reshape(len(at), v, w // v).sum(axis=2, dtype=np.int32)
-            differ = np.abs(left - table[v][row[narrow[at]]]).sum(axis=1)
+        for at in np.array_split(these, 1 + len(these) * w * 8 // CHUNK_BYTES):
+            # Cells whose numbers end alike are one cell where the other set has fewer of them.
+            folded = np.bitwise_xor.reduce(table[w][row[wide[at]]].reshape(len(at), w // v, v), axis=1)
+            differ = np.bitwise_count(folded ^ table[v][row[narrow[at]]]).sum(axis=1, dtype=np.int64)
             keep[at] = differ * 7 <= size[a[at]] + size[b[at]]
     return keep
 
@@ -171,7 +173,7 @@ def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
                 key, size = set_keys(text, value, len(run))
                 cost += np.bincount((signatures(text, value, size, None)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[first: first + len(run)], "key": key.view(np.int64), "size": size,
-                                    "cells": cell_counts(text, value, size), "cost": None})
+                                    "cells": parities(text, value, size), "cost": None})
         if cost.any():
             yield pd.DataFrame({"doc_id": [None], "key": [None], "size": [None], "cells": [None], "cost": [zlib.compress(cost.astype(np.int64).tobytes(), 1)]})
 
@@ -286,7 +288,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of nodes that sizes and counts don't rule out; ``sets`` has node, size and cells."""
+    """The ``pairs`` (a, b) of nodes that sizes and parities don't rule out; ``sets`` has node, size and cells."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
