@@ -191,8 +191,15 @@ def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return out.where("size is not null").drop("cost"), total
 
 
+def rarity(text: np.ndarray, value: np.ndarray, size: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """How rare each set's subsets are on average; of near copies, their common original has the lowest value."""
+    of, sign = signatures(text, value, size, None)
+    common = np.bincount(of, np.log2(1.0 + cost[sign % np.uint64(CELLS)]), len(size)) / np.maximum(1, np.bincount(of, minlength=len(size)))
+    return np.round(-1000 * common).astype(np.int32)
+
+
 def offers(docs: DataFrame, cost: np.ndarray) -> DataFrame:
-    """(sign, key, size): the signatures that each set offers."""
+    """(sign, rarity, key, size): the signatures that each set offers."""
     shared = docs.sparkSession.sparkContext.broadcast(cost.astype(np.int64))
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,23 +208,24 @@ def offers(docs: DataFrame, cost: np.ndarray) -> DataFrame:
                 text, value = shingles(run)
                 key, size = set_keys(text, value, len(run))
                 of, sign = signatures(text, value, size, shared.value)
-                yield pd.DataFrame({"sign": sign.view(np.int64), "key": key[of].view(np.int64), "size": size[of].astype(np.int32)})
+                yield pd.DataFrame({"sign": sign.view(np.int64), "rarity": rarity(text, value, size, shared.value)[of],
+                                    "key": key[of].view(np.int64), "size": size[of].astype(np.int32)})
 
-    return docs.select("text").mapInPandas(offer, "sign long, key long, size int")
+    return docs.select("text").mapInPandas(offer, "sign long, rarity int, key long, size int")
 
 
 def meetings(offered: DataFrame) -> DataFrame:
-    """Pairs of sets under one signature, and members of signatures with more than three sets.
+    """Pairs of sets under one signature, and members of signatures with more than two sets.
 
-    Rows (sign, a, b): with sign null, a pair of each set with the first under its signature
-    and with the one before it; otherwise b is a member of ``sign`` of size a.
+    Rows (sign, a, b): with sign null, a pair of each set with the least rare one under its
+    signature; otherwise b is a member of ``sign`` of size a.
     """
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame({"sign": [], "key": [], "size": []}, dtype=np.int64)
         count = 0
         for rows in batches:
-            # ``held`` has the first three sets of the last signature, and the last one seen.
+            # ``held`` has the first two sets of the last signature, and the last one seen.
             past = len(held)
             sign, key, size = (np.concatenate([held[c].to_numpy(np.int64), rows[c].to_numpy(np.int64)]) for c in ("sign", "key", "size"))
             new = np.ones(len(sign), bool)
@@ -229,23 +237,23 @@ def meetings(offered: DataFrame) -> DataFrame:
             first = np.repeat(start, length)
             rank = np.arange(len(sign)) - first
             fresh = np.arange(len(sign)) >= past
-            star, chain = np.flatnonzero(fresh & (rank > 0)), np.flatnonzero(fresh & (rank > 1))
-            a, b = np.concatenate([first[star], chain - 1]), np.concatenate([star, chain])
+            b = np.flatnonzero(fresh & (rank > 0))
+            a = first[b]
             near = np.maximum(size[a], size[b]) * LINK[0] <= np.minimum(size[a], size[b]) * LINK[1]
             a, b = key[a[near]], key[b[near]]
             pair = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
             total = np.repeat(length, length)
             # Members that an earlier batch has listed aren't listed again.
-            member = (total > 3) & (fresh | (count <= 3))
+            member = (total > 2) & (fresh | (count <= 2))
             yield pd.DataFrame({"sign": None, "a": pair[0], "b": pair[1]})
             yield pd.DataFrame({"sign": sign[member], "a": size[member], "b": key[member]})
             if len(sign):
                 last = start[-1]
                 count = length[-1] if last >= past or not past else max(count, length[-1])
-                keep = np.unique([*range(last, min(last + 3, len(sign))), len(sign) - 1])
+                keep = np.unique([*range(last, min(last + 2, len(sign))), len(sign) - 1])
                 held = pd.DataFrame({"sign": sign[keep], "key": key[keep], "size": size[keep]})
 
-    together = offered.repartition("sign").sortWithinPartitions("sign", "key")
+    together = offered.repartition("sign").sortWithinPartitions("sign", "rarity", "key")
     return together.mapInPandas(meet, "sign long, a long, b long")
 
 
@@ -361,8 +369,10 @@ def group_documents(docs: DataFrame) -> DataFrame:
     links = links.union(linked(docs, rest))
     label = components(links)
 
-    members = met.where("sign is not null").select("sign", F.col("b").alias("key")).distinct().join(first, "key").join(label, "node", "left")
-    members = stored(members.select("sign", "node", F.coalesce("component", "node").alias("component")), "members")
+    # One row for each set until its group is known, however many signatures it shares.
+    members = met.where("sign is not null").groupBy(F.col("b").alias("key")).agg(F.collect_set("sign").alias("signs"))
+    members = members.join(first, "key").join(label, "node", "left")
+    members = stored(members.select(F.explode("signs").alias("sign"), "node", F.coalesce("component", "node").alias("component")), "members")
     mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
     members = members.join(mixed, "sign", "left_semi").join(known.drop("key"), "node")
     rest = stored(across(members).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
