@@ -131,9 +131,9 @@ def signatures(text: np.ndarray, value: np.ndarray, size: np.ndarray, cost: np.n
 def parities(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[bytes]:
     """For each set, a bit for every cell of the hash space: whether it holds an odd number of shingles.
 
-    There are two to four cells for each shingle.
+    There are eight to sixteen cells for each shingle.
     """
-    power = np.maximum(6, np.ceil(np.log2(2 * size + 1))).astype(np.int64)
+    power = np.maximum(6, np.ceil(np.log2(8 * size + 1))).astype(np.int64)
     end = np.cumsum(1 << power)
     start = end - (1 << power)
     cell = start[text] + (value & ((np.uint64(1) << power.astype(np.uint64)) - np.uint64(1))[text]).astype(np.int64)
