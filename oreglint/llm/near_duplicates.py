@@ -42,6 +42,8 @@ SHINGLE = 5
 LINK = (3, 4)
 #: Sets up to this size offer one-deletion neighbours; sets from the other on offer segments.
 DELETIONS, SEGMENTS_FROM = 7, 6
+#: Pairs that each group tries first, of those to other groups.
+CLOSEST = 4
 #: Cells of the table that estimates how often a signature occurs.
 CELLS = 1 << 20
 
@@ -141,9 +143,10 @@ def parities(text: np.ndarray, value: np.ndarray, size: np.ndarray) -> list[byte
     return [data[a:b] for a, b in zip((start // 8).tolist(), (end // 8).tolist())]
 
 
-def can_link(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets ``a`` and ``b`` (places in ``cells``) can overlap enough, by their sizes and parities."""
+def least_difference(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many cells sets ``a`` and ``b`` (places in ``cells``) differ; -1 where sizes or parities rule out that they link."""
     keep = np.maximum(size[a], size[b]) * LINK[0] <= np.minimum(size[a], size[b]) * LINK[1]
+    found = np.full(len(a), -1)
     width = np.array([len(c) // 8 for c in cells])
     swap = width[a] < width[b]
     wide, narrow = np.where(swap, b, a), np.where(swap, a, b)
@@ -158,8 +161,8 @@ def can_link(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.ndarray)
             # Cells whose numbers end alike are one cell where the other set has fewer of them.
             folded = np.bitwise_xor.reduce(table[w][row[wide[at]]].reshape(len(at), w // v, v), axis=1)
             differ = np.bitwise_count(folded ^ table[v][row[narrow[at]]]).sum(axis=1, dtype=np.int64)
-            keep[at] = differ * 7 <= size[a[at]] + size[b[at]]
-    return keep
+            found[at] = np.where(differ * 7 <= size[a[at]] + size[b[at]], differ, -1)
+    return found
 
 
 def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
@@ -301,17 +304,18 @@ def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             n = np.arange(len(rows))
-            keep = can_link([*rows["cells_a"], *rows["cells_b"]], np.concatenate([rows["size_a"], rows["size_b"]]), n, n + len(rows))
-            yield rows.loc[keep, ["a", "b"]]
+            differ = least_difference([*rows["cells_a"], *rows["cells_b"]], np.concatenate([rows["size_a"], rows["size_b"]]), n, n + len(rows))
+            yield rows.loc[differ >= 0, ["a", "b"]]
 
     side = {c: sets.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("cells").alias(f"cells_{c}")) for c in ("a", "b")}
     return pairs.join(side["a"], "a").join(side["b"], "b").mapInPandas(check, "a long, b long")
 
 
-def across(members: DataFrame) -> DataFrame:
+def across(members: DataFrame, closest: int | None) -> DataFrame:
     """Pairs of nodes under one signature that are in different components and can link.
 
-    ``members`` has sign, node, component, size and cells.
+    ``members`` has sign, node, component, size and cells.  With ``closest``, each component
+    gives only so many of its closest pairs at a time; without, all are returned.
     """
 
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -338,8 +342,14 @@ def across(members: DataFrame) -> DataFrame:
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
             if len(a):
-                near = can_link(cells, size, a, b)
-                a, b = node[a[near]], node[b[near]]
+                differ = least_difference(cells, size, a, b)
+                order = np.argsort(differ, kind="stable")[np.count_nonzero(differ < 0):]
+                a, b = a[order], b[order]
+                if closest:
+                    ends = pd.Series(np.stack([component[a], component[b]], axis=1).ravel())
+                    first = (ends.groupby(ends).cumcount() < closest).to_numpy().reshape(-1, 2).any(axis=1)
+                    a, b = a[first], b[first]
+                a, b = node[a], node[b]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return members.repartition("sign").sortWithinPartitions("sign", "size").mapInPandas(pair, "a long, b long").distinct()
@@ -373,12 +383,16 @@ def group_documents(docs: DataFrame) -> DataFrame:
     members = met.where("sign is not null").groupBy(F.col("b").alias("key")).agg(F.collect_set("sign").alias("signs"))
     members = members.join(first, "key").join(label, "node", "left")
     members = stored(members.select(F.explode("signs").alias("sign"), "node", F.coalesce("component", "node").alias("component")), "members")
-    mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
-    members = members.join(mixed, "sign", "left_semi").join(known.drop("key"), "node")
-    rest = stored(across(members).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
-    more = linked(docs, rest)
-    if not more.isEmpty():
-        label = components(links.union(more))
+    # The closest pairs join nearly all groups, so that few pairs are left when all are looked at.
+    for closest in (CLOSEST, None):
+        mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
+        members = stored(members.join(mixed, "sign", "left_semi"), "members-apart")
+        rest = across(members.join(known.drop("key"), "node"), closest).join(pairs, ["a", "b"], "left_anti")
+        more = linked(docs, stored(rest, "pairs-across"))
+        if not more.isEmpty():
+            links = links.union(more)
+            label = components(links)
+            members = members.drop("component").join(label, "node", "left").select("sign", "node", F.coalesce("component", "node").alias("component"))
 
     found = sets.join(first, "key", "left").join(label, "node", "left")
     return found.select("doc_id", F.col("size").alias("n_shingles"),
