@@ -97,3 +97,17 @@ def test_positions_export_writes_json_by_side(spark, small_dir, tmp_path):
     assert weights == sorted(weights, reverse=True)
     empty = sinks.export_positions(spark, now.limit(0), str(tmp_path / "empty"))
     assert empty.count() == 0 and empty.columns == ["ticker", "side", "percent", "dollars"]
+
+
+def test_empty_snapshots(spark, tmp_path):
+    """An empty snapshot can be the first one, is listed, and replaces earlier rows of its date."""
+    root, first, second = str(tmp_path / "books"), dt.date(2024, 1, 5), dt.date(2024, 1, 12)
+    rows = spark.createDataFrame([("A", 1.0)], "ticker string, weight double")
+    sinks.write_snapshot(rows.limit(0), root, first)
+    assert sinks.snapshot_dates(spark, root) == [first]
+    assert sinks.read_latest_snapshot(spark, root, rows.schema).count() == 0
+    sinks.write_snapshot(rows, root, second)
+    assert [r.ticker for r in sinks.read_latest_snapshot(spark, root).collect()] == ["A"]
+    sinks.write_snapshot(rows.limit(0), root, second)
+    assert sinks.snapshot_dates(spark, root) == [first, second]
+    assert sinks.read_latest_snapshot(spark, root).count() == 0
