@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels say only which documents are toxic.  Words and word beginnings that occur in far
-more toxic than clean documents than chance allows mark the toxic tokens of the toxic
-documents.  The field learns from runs of tokens so labelled, with the word, its
+Labels say only which documents are toxic.  Words and word beginnings that make up a far
+larger share of the words of toxic than of clean documents, and more than chance allows, mark
+the toxic tokens of the toxic documents.  Occurrences count, not documents, so that a language
+with a handful of labelled documents has its toxic words found too.  The field learns from runs of tokens so labelled, with the word, its
 beginnings and its length as features and a score for each pair of neighbouring states.
 For every text, forward and backward passes give each token's probability of lying in a
 toxic span.  The highest of these and their sum over the spans, through a logistic curve fitted on the
@@ -18,6 +19,7 @@ are scored each.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,17 +29,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreglint.llm.storage import keep_keys, stored
-from oreglint.llm.words import Words, chunks, mix, split_words
+from oreglint.llm.words import Words, chunks, encode, mix, split_words
 
 #: Labelled documents of each class that the field is fitted on.
 LABELLED = 5_000
 #: Tokens that form one chain, and runs that one document gives for fitting.
 RUN, RUNS_OF_DOCUMENT = 32, 3
 #: Lengths in bytes of the word beginnings that are features; size of the weight table.
-HEADS, WEIGHTS = (3, 4, 5), 1 << 18
+HEADS, WEIGHTS = (3, 4, 5, 6, 7, 8), 1 << 18
+#: How many times larger a telling feature's share of the words of toxic documents is, the toxic documents that
+#: hold it at least, and the occurrences that one document counts for, so that no repeated line decides.
+TIMES, HOLDERS, OCCURRENCES = 20, 3, 8
 #: Probability from which a token is reported as part of a span.
 SPAN = 0.5
 
+#: Runs of characters that take as many bytes in lower case.
+_SAME_SIZE = re.compile("[^" + "".join(c for c in map(chr, range(128, 1 << 17)) if len(encode(c.lower())) != len(encode(c))) + "]+")
+
 SCHEMA = "score double, spans array<struct<start:long,end:long,probability:double>>"
 
 
@@ -50,9 +58,14 @@ class Field(NamedTuple):
     curve: np.ndarray
 
 
+def lower_case(text: bytes) -> bytes:
+    """The text in lower case, with every character in its place; words in A-Z are left to ``split_words``."""
+    return text if text.isascii() else encode(_SAME_SIZE.sub(lambda run: run[0].lower(), text.decode("utf-8", "surrogatepass")))
+
+
 def token_features(texts: list[bytes]) -> tuple[Words, np.ndarray]:
     """Words, and for each its features: word, beginnings and length, as 64-bit hashes."""
-    words, heads = split_words(texts, HEADS)
+    words, heads = split_words([lower_case(text) for text in texts], HEADS)
     length = np.minimum(words.end - words.start, 20).astype(np.uint64)
     kinds = [words.hashes, *heads, length]
     return words, np.stack([mix(h + np.uint64(i)) for i, h in enumerate(kinds)], axis=1)
@@ -166,8 +179,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str, text: str) -
     return texts.join(F.broadcast(some), "doc_id")
 
 
-def telling_features(texts: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """Word and beginning hashes that occur in more toxic documents, and fewer clean ones, than chance allows."""
+def telling_features(texts: DataFrame) -> np.ndarray:
+    """Word and beginning hashes that are more frequent in toxic documents, word for word, than chance allows."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -175,15 +188,26 @@ def telling_features(texts: DataFrame, toxic: int, clean: int) -> np.ndarray:
             for first, run in chunks(rows["text"].to_list()):
                 words, features = token_features(run)
                 if len(words.text):
-                    # Longest beginnings and whole words; shorter ones are too common to label by.
-                    pair = np.unique(np.stack([np.tile(words.text, 3).astype(np.uint64), features[:, [0, 2, 3]].T.ravel()]), axis=1)
-                    mark = label[first + pair[0].astype(np.int64)]
-                    yield pd.DataFrame({"feature": pair[1].view(np.int64), "toxic": mark, "clean": 1 - mark}).groupby("feature", as_index=False).sum()
-
-    counts = texts.select("text", "toxic").mapInPandas(count, "feature long, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    counts = stored(counts, "feature-counts")
-    least = max(3, int(np.ceil(np.log(2.0 * max(1, counts.count())) / np.log((toxic + clean) / toxic))))
-    telling = counts.where((F.col("toxic") >= least) & (F.col("clean") * toxic * 20 <= F.col("toxic") * clean))
+                    found = []
+                    for kind in range(features.shape[1] - 1):
+                        pair, times = np.unique(np.stack([words.text.astype(np.uint64), features[:, kind]]), axis=1, return_counts=True)
+                        times, toxic = np.minimum(times, OCCURRENCES), label[first + pair[0].astype(np.int64)]
+                        found.append(pd.DataFrame({"feature": pair[1].view(np.int64), "toxic": times * toxic, "clean": times * (1 - toxic), "holders": toxic}))
+                    # Every word counts once more under 0, for the totals.
+                    found.append(found[0].assign(feature=0, holders=0))
+                    yield pd.concat(found).groupby("feature", as_index=False).sum()
+
+    counts = texts.select("text", "toxic").mapInPandas(count, "feature long, toxic long, clean long, holders long")
+    counts = stored(counts.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("toxic", "clean", "holders")]), "feature-counts")
+    total = counts.where("feature = 0").first()
+    if total is None or not total["toxic"] or not total["clean"]:
+        return np.zeros(0, np.uint64)
+    share = total["toxic"] / (total["toxic"] + total["clean"])
+    n = F.col("toxic") + F.col("clean")
+    # Chernoff's bound on the chance that so many of n occurrences fall into toxic documents.
+    surprise = F.col("toxic") * F.log(F.col("toxic") / (n * share)) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0)
+    telling = counts.where((F.col("holders") >= HOLDERS) & (F.col("clean") * float(total["toxic"]) * TIMES <= F.col("toxic") * float(total["clean"]))
+                           & (surprise >= float(np.log(2.0 * counts.count()))))
     return np.sort(telling.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -193,7 +217,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     count = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if len(count) < 2:
         return None
-    telling = telling_features(texts, count[1], count[0])
+    telling = telling_features(texts)
     if not len(telling):
         return None
 
@@ -204,7 +228,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
                 words, features = token_features(run)
                 if not len(words.text):
                     continue
-                state = np.isin(features[:, [0, 2, 3]], telling).any(axis=1) & (label[first + words.text] == 1)
+                state = np.isin(features[:, :-1], telling).any(axis=1) & (label[first + words.text] == 1)
                 number, place = runs(words, len(run))
                 ids, states = np.full((number[-1] + 1, RUN, features.shape[1]), -1, np.int32), np.zeros((number[-1] + 1, RUN), np.int8)
                 ids[number, place], states[number, place] = features % np.uint64(WEIGHTS), state

@@ -52,6 +52,30 @@ def test_held_out_documents_and_spans(spark):
             assert text[s.start:s.end].lower().startswith(("grumpf", "zwackel"))
 
 
+def test_toxic_words_of_a_language_with_few_labels(spark):
+    """Made-up texts: a second language has four toxic documents, and its toxic beginning occurs in clean ones too."""
+    rng = np.random.default_rng(7)
+    word = lambda: "".join(rng.choice(["çi", "lé", "ro", "va", "nu", "pè", "zo", "fa"], rng.integers(1, 4)))
+    rows = made_documents(400)
+    for i in range(44):
+        words, toxic = [word() for _ in range(150)], int(i < 4)
+        for _ in range(9 if toxic else i % 8 == 0):
+            words.insert(rng.integers(0, len(words)), "bélum" + word())
+        text = " ".join(words)
+        rows.append((1000 + i, text.upper() if i % 2 else text, toxic))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    got = {r.doc_id: r.toxicity.score for r in toxicity.score_documents(docs, labels, F.lit(True)).collect()}
+    found = {i for i in range(1000, 1044) if got[i] >= 0.5}
+    assert {1000, 1001, 1002, 1003} <= found <= {i for i, t, _ in rows if "bélum" in t.lower()}
+
+
+def test_lower_case_keeps_places():
+    text = "ÉTÉ İẞ Σ \u212a Ж\ud800 Ab"
+    got = toxicity.lower_case(toxicity.encode(text)).decode("utf-8", "surrogatepass")
+    assert got == "été İẞ σ \u212a ж\ud800 ab"
+
+
 def test_missing_classes_and_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
