@@ -3,7 +3,8 @@
 Markup is stripped first: every block element starts a new line, and each line
 remembers the containers it lies in.  Lines inside menus, footers, forms, adverts,
 notices or reader comments, by element name or by a word of their class, id or role,
-carry no weight.  The text lengths of the others are summed over a sliding window.
+carry no weight.  Such a word on a wrapper around the article says how the page is laid
+out; it doesn't count there.  The text lengths of the others are summed over a sliding window.
 The text surges where the sum first passes a share of its peak and dives where it
 falls back; the heaviest stretch between both marks the article.  Its edges are then
 moved to those of the container that holds it, so that short headings and closing
@@ -49,6 +50,14 @@ BESIDE = frozenset(
     "comment comments commentlist reply replies respond disqus share sharing social newsletter subscribe subscription "
     "signup login search pagination pager tags toolbar widget complementary contentinfo".split())
 
+#: Those of them that never name the layout around an article.
+EXTRA = frozenset(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion related recommended "
+    "cookie cookies consent gdpr comment comments commentlist reply replies respond disqus "
+    "newsletter subscribe subscription copyright".split())
+#: First words of class names that tell what a page has or lacks, as in "has-sidebar".
+STATES = frozenset("has no with without hide show".split())
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<raw>{RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -61,24 +70,57 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Node:
-    __slots__ = ("name", "parent", "beside", "depth", "core")
+    __slots__ = ("name", "parent", "mark", "beside", "depth", "core", "weight")
+
+    def __init__(self, name: str, parent: _Node | None, mark: int, core: bool = False):
+        self.name, self.parent, self.mark, self.core = name, parent, mark, core
+        #: The strongest mark that holds here; settled once the whole page is read.
+        self.beside = max(mark, parent.beside) if parent else mark
+        self.depth, self.weight = parent.depth + 1 if parent else 0, 0
 
-    def __init__(self, name: str, parent: _Node | None, beside: bool, core: bool = False):
-        self.name, self.parent, self.beside, self.core = name, parent, beside, core
-        self.depth = parent.depth + 1 if parent else 0
 
+#: Marks of text beside the article: by a word of the layout, by another word, by the element.
+_LAYOUT, _EXTRA, _ELEMENT = 1, 2, 3
 
-def _is_beside(name: str, attributes: str, parent: _Node) -> bool:
+
+def _mark(name: str, attributes: str, parent: _Node) -> int:
     if name in ASIDE or name == "header" and not parent.core:
-        return True
-    if name in ("html", "body", "main", "article"):
-        return False
-    return any(word.lower() in BESIDE for found in _MARK.findall(attributes) for word in _WORD.findall("".join(found)))
+        return _ELEMENT
+    if name in ("html", "body"):
+        return 0
+    mark = 0
+    for found in _MARK.findall(attributes):
+        for label in "".join(found).split():
+            words = [word.lower() for word in _WORD.findall(label)]
+            if words and words[0] not in STATES and not BESIDE.isdisjoint(words):
+                mark = max(mark, _LAYOUT if EXTRA.isdisjoint(words) else _EXTRA)
+    return mark
+
+
+def _settle(nodes: list[_Node], lines: list[tuple[str, _Node, int]]) -> None:
+    """Lift the marks of wrappers that hold the article; ``nodes`` has parents before children."""
+    free = False
+    for _, node, length in lines:
+        if node.beside < _ELEMENT:
+            node.weight += length
+            free |= node.core and not node.beside and length > 0
+    for node in reversed(nodes[1:]):
+        node.parent.weight += node.weight
+    for node in nodes[1:]:
+        above, most = node.parent.beside, 2 * node.weight > nodes[0].weight
+        if node.name in ("article", "main"):
+            # Comments and teasers can be articles too, so the page's only ones or its main element count.
+            lifts = not node.parent.core and above < _ELEMENT and (node.name == "main" or not free and not node.mark and (above < _EXTRA or most))
+            node.beside = 0 if lifts else above
+        else:
+            wraps = node.mark == _LAYOUT and most and not free and not node.core
+            node.beside = above if wraps else max(above, node.mark)
 
 
 def text_lines(page: str) -> list[tuple[str, _Node, int]]:
     """(text, container, length outside links) of every non-empty line of a page."""
-    root = node = _Node("", None, False)
+    root = node = _Node("", None, 0)
+    nodes = [root]
     lines: list[tuple[str, _Node, int]] = []
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -113,7 +155,11 @@ def text_lines(page: str) -> list[tuple[str, _Node, int]]:
             continue
         if not token["close"]:
             core = node.core or name in ("article", "main")
-            node = _Node(name, node, node.beside or _is_beside(name, token["attributes"], node), core)
+            mark = _mark(name, token["attributes"], node)
+            node = _Node(name, node, mark, core)
+            if name in ("article", "main"):
+                node.beside = node.parent.beside
+            nodes.append(node)
         else:
             up = node
             while up is not root and up.name != name:
@@ -122,6 +168,7 @@ def text_lines(page: str) -> list[tuple[str, _Node, int]]:
                 node = up.parent
     add(page[at:])
     end_line()
+    _settle(nodes, lines)
     return lines
 
 

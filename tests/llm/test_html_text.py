@@ -31,6 +31,21 @@ def test_comments_within_the_article_and_cut_off_pages():
     assert main_text(f"<article><p>{LONG}</p><img src='x") == LONG.strip()
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "header-fixed", "no-comments", "page menu-open"])
+@pytest.mark.parametrize("wrap", ["article", "main", "div"])
+def test_wrappers_named_after_the_layout_keep_the_article(name, wrap):
+    side = f"<div class='sidebar'><p>Other.</p></div><section class='comments'><article><p>{LONG * 2}</p></article></section>"
+    text = f"<div class='{name}'><{wrap}><h1>Head</h1><p>{LONG * 4}</p></{wrap}>{side}</div>"
+    assert main_text(page(text)) == f"Head {LONG * 4}".strip()
+
+
+@pytest.mark.parametrize("wrap", ["article", "div"])
+def test_long_comments_stay_out(wrap):
+    text = f"<{wrap}><p>{LONG * 2}</p></{wrap}><section id='comments'><article><p>{LONG * 3}</p></article><article><p>{LONG * 3}</p></article></section>"
+    got = main_text(page(text))
+    assert got == (LONG * 2).strip()
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<nav>menu</nav>"), (5, "<p>a &lt;b&gt; &#233;</p>"),
             (6, "<script>var x = 1;"), (7, "<p>" + "word " * 200_000 + "</p>")]
