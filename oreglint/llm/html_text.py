@@ -5,10 +5,11 @@ remembers the containers it lies in.  Lines inside menus, footers, forms, advert
 notices or reader comments, by element name or by a word of their class, id or role,
 carry no weight.  Such a word on a wrapper around the article says how the page is laid
 out; it doesn't count there.  The text lengths of the others are summed over a sliding window.
-The text surges where the sum first passes a share of its peak and dives where it
+The text surges where the sum first passes a share of its median and dives where it
 falls back; the heaviest stretch between both marks the article.  Its edges are then
 moved to those of the container that holds it, so that short headings and closing
-lines stay.
+lines stay.  Stretches in containers beside that one, under the same parent, belong to
+the article too.
 
 Null, empty and text-free pages give an empty text.  Unclosed elements, broken
 references and cut-off pages are read as far as they go; nothing is capped.
@@ -27,7 +28,7 @@ from pyspark.sql.types import StringType
 
 #: Lines whose text lengths are summed together.
 WINDOW = 3
-#: Share of the largest window sum at which the article begins and ends.
+#: Share of the median of non-empty window sums, which no single long line moves, at which the article begins and ends.
 SURGE = 0.2
 
 #: Elements that never hold article text.
@@ -172,10 +173,22 @@ def text_lines(page: str) -> list[tuple[str, _Node, int]]:
     return lines
 
 
-def _within(node: _Node, outer: _Node) -> bool:
-    while node.depth > outer.depth:
+def _above(node: _Node, depth: int) -> _Node:
+    while node.depth > depth:
         node = node.parent
-    return node is outer
+    return node
+
+
+def _within(node: _Node, outer: _Node) -> bool:
+    return _above(node, outer.depth) is outer
+
+
+def _common(lines: list[tuple[str, _Node, int]], outer: _Node) -> _Node:
+    """The innermost container from ``outer`` upwards that holds all lines."""
+    for _, node, _ in lines:
+        while not _within(node, outer) and outer.parent is not None:
+            outer = outer.parent
+    return outer
 
 
 def main_text(page: str | None) -> str:
@@ -185,13 +198,14 @@ def main_text(page: str | None) -> str:
     if not weight.any():
         return ""
     sums = np.convolve(weight, np.ones(WINDOW))[WINDOW // 2:][: len(weight)]
-    inside = sums >= SURGE * sums.max()
+    inside = sums >= SURGE * np.median(sums[sums > 0])
     edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    surge, dive = max(zip(edge[::2], edge[1::2]), key=lambda x: (weight[x[0]: x[1]].sum(), -x[0]))
-    while not weight[surge]:
-        surge += 1
-    while not weight[dive - 1]:
-        dive -= 1
+    stretches = []
+    for surge, dive in zip(edge[::2], edge[1::2]):
+        held = surge + np.flatnonzero(weight[surge:dive])
+        if len(held):
+            stretches.append((held[0], held[-1] + 1))
+    surge, dive = max(stretches, key=lambda x: (weight[x[0]: x[1]].sum(), -x[0]))
     # The article lies in the container of its heaviest line, or in a wider one of the same stretch.
     outer = lines[surge + int(weight[surge:dive].argmax())][1]
     named = outer
@@ -201,11 +215,16 @@ def main_text(page: str | None) -> str:
         outer = named
         while outer.parent is not None and outer.parent.core and outer.parent.name == "article":
             outer = outer.parent
-    else:
-        for _, node, _ in lines[surge:dive]:
-            while not _within(node, outer) and outer.parent is not None:
-                outer = outer.parent
-    return " ".join(text for text, node, _ in lines if _within(node, outer))
+        return " ".join(text for text, node, _ in lines if _within(node, outer))
+    outer = _common(lines[surge:dive], outer)
+    parts = {outer}
+    for first, end in stretches:
+        other = _common(lines[first:end], lines[first][1])
+        if other.parent is outer.parent:
+            parts.add(other)
+    held = [i for i, (_, node, _) in enumerate(lines) if _above(node, outer.depth) in parts]
+    # Headings between the parts lie in their parent.
+    return " ".join(text for text, _, _ in lines[held[0]: held[-1] + 1])
 
 
 @F.pandas_udf(StringType())

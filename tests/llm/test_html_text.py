@@ -46,6 +46,13 @@ def test_long_comments_stay_out(wrap):
     assert got == (LONG * 2).strip()
 
 
+@pytest.mark.parametrize("between", ["", "<h2>More</h2>", "<ul>" + "<li><a href='/x'>Link</a></li>" * 5 + "</ul>"])
+def test_one_very_long_paragraph_leaves_the_other_sections(between):
+    parts = [f"<div><p>{LONG * n}</p><p>{LONG}</p></div>" for n in (2, 3, 200, 2)]
+    got = main_text(page(f"<div>{between.join(parts)}</div>"))
+    assert got.count(LONG.strip()) == 2 + 3 + 200 + 2 + 4
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words"), (4, "<nav>menu</nav>"), (5, "<p>a &lt;b&gt; &#233;</p>"),
             (6, "<script>var x = 1;"), (7, "<p>" + "word " * 200_000 + "</p>")]
