@@ -28,9 +28,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near-duplicates."""
+    """The document of smallest id of each group of near-duplicates; of rows that repeat an id, one stays."""
     groups = near_duplicates.group_documents(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti")
+    # Rows without an id repeat none.
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("nameless", nameless).dropDuplicates(["doc_id", "nameless"]).drop("nameless")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
