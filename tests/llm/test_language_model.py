@@ -49,6 +49,35 @@ def test_order_of_words_is_learned(spark):
         assert got[i].score > 0.7 * got[i].base_score and got[i].score > got[1000 + i].score
 
 
+@pytest.mark.parametrize("known, bits", [(1 << 18, 1 << 26), (6, 1 << 26), (6, 1 << 16)])
+def test_pairs_of_rare_words_count(spark, monkeypatch, known, bits):
+    """Against plain counting, also with rare words that aren't broadcast and a filter of many parts."""
+    monkeypatch.setattr(lm, "KNOWN_WORDS", known)
+    monkeypatch.setattr(lm, "FILTER_BITS", bits)
+    monkeypatch.setattr(lm, "_SLICE_BITS", bits // lm.SLICES)
+    monkeypatch.setattr(lm, "HASHES", 16)
+    monkeypatch.setattr(lm, "PARTS_AT_ONCE", 1)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 40) % 9000) for _ in range(150)]
+    rows = [(i, t, i >= 30) for i, t in enumerate([*texts[:20], *texts[40:50], *texts[20:]])]
+    got = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3), F.col("learn")).collect()
+    count, pairs = Counter(), Counter()
+    for _, t, learn in rows:
+        if learn:
+            count.update(tokens(t))
+            pairs.update(zip([None, *tokens(t)], tokens(t)))
+    smooth = sum(count.values()) + 0.1 * (len(count) + 1)
+    typical = lambda n: 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0
+    assert len(got) == len(rows)
+    off = []
+    for r in got:
+        words = tokens(rows[r.doc_id][1])
+        want = sum(math.log10((typical(pairs[a, b]) + lm.PRIOR * (count[b] + 0.1) / smooth) / (count[a] + lm.PRIOR)) for a, b in zip([None, *words], words))
+        off.append(abs(r.score - want))
+    # The filter may take a pair for seen now and then.
+    assert np.median(off) < 1e-6 and np.mean(np.array(off) < 1e-6) > 0.8
+
+
 def test_quantised_counts_come_back(spark):
     rng = np.random.default_rng(0)
     pair = rng.choice(1 << 24, 5000, replace=False)
