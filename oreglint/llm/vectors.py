@@ -68,7 +68,10 @@ def each_pair(queries: DataFrame, data: DataFrame) -> DataFrame:
     queries = queries.select(*(F.col(c).alias(f"q_{c}") for c in queries.columns))
     if (found["bytes"] or 0) <= BROADCAST_BYTES:
         return data.withColumn("all", F.lit(0)).join(F.broadcast(queries.withColumn("all", F.lit(0))), "all").drop("all")
-    numbered = stored(queries.withColumn("part", F.row_number().over(Window.orderBy("q_block"))), "query-blocks")
+    queries = stored(queries, "query-blocks")
+    # Only the blocks' ids go through the one task that numbers them.
+    numbers = queries.select("q_block").distinct().withColumn("part", F.row_number().over(Window.orderBy("q_block")))
+    numbered = queries.join(F.broadcast(numbers), "q_block")
     return data.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(found["n"]).cast("int")))).join(numbered, "part").drop("part")
 
 

@@ -1,5 +1,7 @@
 """Vector searches against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +75,11 @@ def test_nearest_neighbours_reach_the_wanted_recall(spark, monkeypatch):
 def test_few_or_no_vectors(spark):
     for data, n in (([], 0), ([None, [0, 0]], 0), ([[1, 2]], 0), ([[1, 2], [2, 4], [-1, 0]], 6)):
         assert neighbours.search(vectors.usable(table(spark, data), "vec_id", "embedding"), F.lit(True), 5).count() == n
+
+
+def test_numbering_query_blocks_moves_only_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BROADCAST_BYTES", 0)
+    blocks = spark.createDataFrame([(i, 1, b"i", b"d") for i in range(5)], "block long, n int, ids binary, data binary")
+    pairs = vectors.each_pair(blocks, blocks)
+    assert sorted((r.block, r.q_block) for r in pairs.collect()) == [(i, j) for i in range(5) for j in range(5)]
+    assert re.search(r"FileScan parquet \[q_block#\d+L?\]", pairs._jdf.queryExecution().executedPlan().toString())
