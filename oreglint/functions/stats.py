@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oreglint.session import materialize
+
 
 def average_rank(value: str, partition: list[str], descending: bool = False) -> Column:
     """Rank of ``value`` within ``partition``, tied values sharing the mean of their positions."""
@@ -70,3 +72,25 @@ def global_average_rank(df: DataFrame, value: str, out: str,
               .withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))))
     return ranked.select(value, (F.col("_offset") + F.col("_before")
                                  + (F.col("_n") + 1) / F.lit(2.0)).alias(out))
+
+
+def running_total(df: DataFrame, within: list[str], order: list[Column], amount: Column, out: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` over a row and all rows before it in ``order``, by group of ``within``.
+
+    Groups can have any size: rows are sorted into ranges over all tasks, a window adds up
+    each range, and a table with one row for each range and group brings what came before.
+    ``order`` should tell all rows of a group apart; of equal rows, any may come first.
+    """
+    placed = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    # The range of a row must be the same wherever it is read, so it is stored with the row.
+    placed = materialize(placed.withColumn("_amount", amount).withColumn("_place", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*within, "_range").agg(F.sum("_amount").alias("_total"))
+    ranges = ranges.select(*(F.col(k).alias(f"_of_{k}") for k in within), F.col("_range").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    same = F.col("_range") == F.col("_of")
+    for k in within:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    here = Window.partitionBy(*within, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return (placed.withColumn("_here", F.sum("_amount").over(here)).join(ranges, same)
+            .select(*df.columns, (F.col("_before") + F.col("_here")).alias(out)))
