@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreglint.llm import bpe, html_text, language_model, near_duplicates, neighbours, packing, quality, top_k, toxicity, vectors
+from oreglint.llm import (bpe, html_text, importance, language_model, near_duplicates, near_vectors, neighbours, packing, quality,
+                         top_k, toxicity, vectors, whitening)
 from oreglint.llm.storage import table
 
 #: How the rank files' vocabularies split texts into pieces.
@@ -84,3 +85,19 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of all documents under a model of nine tenths of them."""
     scores = language_model.score_texts(table(spark, data_dir, "documents"), share_of_ids("doc_id", 10) != 0)
     return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings, in steps of 1/1024, on their eight leading principal components."""
+    rows = vectors.usable(table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return whitening.whiten(rows.withColumn("vector", F.transform("vector", lambda x: (F.floor(x * 1024) + 100_000).cast("double"))), 8)
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of all documents that is drawn for its likeness to the benchmark texts."""
+    return importance.draw(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates, from cosine 0.98 within one label, that each embedding belongs to."""
+    return near_vectors.group_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", 0.98)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +20,15 @@ BROADCAST_BYTES = 64 << 20
 _BLOCKS = "block long, n long, ids binary, data binary"
 
 
-def usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """(vec_id, vector of doubles) of the rows that take part in a search.
+def usable(rows: DataFrame, vec_id: str, vector: str, *others: Column) -> DataFrame:
+    """(vec_id, vector of doubles, and ``others``) of the rows that take part in a search.
 
     Left out are null ids, and vectors that are null, empty or hold a null or
     non-finite component.  If lengths differ, only vectors of the most common length
     (of those, the longest) can be compared and take part.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+    rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), *others)
     rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite)
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).limit(1).collect()
     return rows.where(F.size("vector") == (sizes[0]["size"] if sizes else 0))
@@ -75,6 +76,35 @@ def each_pair(queries: DataFrame, data: DataFrame) -> DataFrame:
     return data.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(found["n"]).cast("int")))).join(numbered, "part").drop("part")
 
 
+def rows_of(batch: pa.RecordBatch) -> np.ndarray:
+    """The column ``vector`` of an Arrow batch as a matrix of doubles."""
+    values = batch.column("vector").flatten().to_numpy(zero_copy_only=False)
+    return values.astype(np.float64, copy=False).reshape(batch.num_rows, -1)
+
+
+def added(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure`` (a matrix) over all batches of the column ``vector``; without rows, empty.
+
+    Each task adds up its own batches, so what is shuffled has the size of the measure
+    for each task.  Whole numbers below 2**53 add up exactly, in any order.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                total = measure(rows_of(batch)) + (0 if total is None else total)
+        if total is not None:
+            i, j = np.indices(total.shape, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "value"])
+
+    cells = rows.select("vector").mapInArrow(add, "i int, j int, value double").groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow()
+    i, j, value = (cells.column(c).to_numpy() for c in ("i", "j", "value"))
+    total = np.zeros((i.max() + 1, j.max() + 1) if len(i) else (0, 0))
+    total[i, j] = value
+    return total
+
+
 def matrix(ids: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(ids, np.int64)
     return ids, np.frombuffer(data, np.float64).reshape(len(ids), -1)
