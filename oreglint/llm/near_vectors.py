@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,13 +52,25 @@ def distinct_vectors(rows: DataFrame) -> DataFrame:
     return stored(same.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
 
+def unit_vectors(known: DataFrame) -> DataFrame:
+    """``known`` with each vector divided by its length."""
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            x = vectors.rows_of(rows)
+            # Divided by the largest entry first, so that no square leaves the range of a double.
+            x = x / np.abs(x).max(axis=1, keepdims=True)
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            edges = pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1])
+            yield rows.set_column(rows.schema.get_field_index("vector"), "vector", pa.ListArray.from_arrays(edges, pa.array(x.ravel())))
+
+    known = known.select("label", "node", "copies", "vector")
+    return known.mapInArrow(scale, known.schema)
+
+
 def grid_order(known: DataFrame, epsilon: float) -> DataFrame:
     """Unit vectors with their place on the leading principal dimensions, sorted by label and grid cell."""
-    # Divided by their largest entry first, so that no square leaves the range of a double.
-    largest = F.array_max(F.transform("vector", F.abs))
-    scaled = known.select("label", "node", "copies", F.transform("vector", lambda x: x / largest).alias("vector"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    units = scaled.withColumn("vector", F.transform("vector", lambda x: x / length))
+    units = unit_vectors(known)
     directions = leading_eigenpairs(covariance(units)[2], DIMENSIONS)[1]
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
