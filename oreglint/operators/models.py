@@ -377,7 +377,7 @@ def fold_calendar(ft: DataFrame, min_train_periods: int = 30, window_days: int |
 BROADCAST_FOLD_PAIRS = 2_000_000
 
 
-def _calendar_side(cal: DataFrame) -> DataFrame:
+def calendar_side(cal: DataFrame) -> DataFrame:
     """The calendar broadcast when its size is within bounds, else left to a shuffle join.
 
     A trailing window keeps it at folds x window days; 'all of the past' grows with
@@ -392,7 +392,7 @@ def walk_forward_folds(ft: DataFrame, target: str = TARGET, min_train_periods: i
     """One row per (fold, labelled training row); folds under ``min_train_rows`` dropped."""
     cal = fold_calendar(ft, min_train_periods, window_days, embargo)
     lab = ft.where(F.col(target).isNotNull()).select("ticker", "date")
-    rows = lab.join(_calendar_side(cal), "date")
+    rows = lab.join(calendar_side(cal), "date")
     sizes = rows.groupBy("fold_date").agg(F.count(F.lit(1)).alias("_n"))
     keep = sizes.where(F.col("_n") >= min_train_rows).select("fold_date")
     return rows.join(F.broadcast(keep), "fold_date").select("fold_date", "ticker", "date")
@@ -412,7 +412,7 @@ def walk_forward_predict(ft: DataFrame, target: str = TARGET, min_train_periods:
     cal = fold_calendar(ft, min_train_periods, window_days, embargo)
     lab = ft.where(F.col(target).isNotNull())
     per_date = r_rows(lab, names, target, ["date"])
-    fold_r = per_date.join(_calendar_side(cal), "date")
+    fold_r = per_date.join(calendar_side(cal), "date")
     model_schema = ("fold_date date, mean array<double>, scale array<double>, "
                     "coef array<double>, intercept double, n long, r2 double, ic double")
     cols = ["fold_date", "mean", "scale", "coef", "intercept", "n", "r2", "ic"]

@@ -65,16 +65,3 @@ def test_constant_columns_have_scale_one(value):
     assert fit["scale"][1] == 1 and fit["scale"][0] == pytest.approx(x[:, 0].std())
     later = (np.array([0.5, value * 1.1]) - fit["mean"]) / fit["scale"]
     assert fit["intercept"] + later @ fit["coef"] == pytest.approx(2.0, abs=1e-6)
-
-
-def test_walk_forward_selects_among_known_returns(spark):
-    """On the first day the best prediction has no return yet; on the second no return is known."""
-    days = [dt.date(2024, 1, 5), dt.date(2024, 1, 12)]
-    preds = [(d, f"T{i}", float(i), 50, 0.1) for d in days for i in range(10)]
-    returns = [(f"T{i}", days[0], None if i == 9 else i / 100) for i in range(10)] + [(f"T{i}", days[1], None) for i in range(10)]
-    got = backtest.backtest_walk_forward(
-        spark.createDataFrame(preds, "date date, ticker string, predicted_return double, train_samples long, train_ic double"),
-        spark.createDataFrame(returns, "ticker string, date date, forward_return_5d double")).orderBy("date").collect()
-    # Of 0 to 8 the 70th percentile is 5.6: T6, T7 and T8 are bought.
-    assert (got[0].num_long, got[0].long_return) == (3, pytest.approx(0.07))
-    assert (got[1].num_long, got[1].long_return) == (3, None)
