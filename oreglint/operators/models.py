@@ -17,7 +17,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oreglint.functions.stats import guarded_corr
+from oreglint.operators import portfolio
 
 TARGET = "forward_return_5d"
 MIN_LABELLED = 20
@@ -102,12 +105,12 @@ def ordered_split(ft: DataFrame, target: str = TARGET, test_share: float = TEST_
 
 def standardize(rows: DataFrame, names: list[str], features: str = "features") -> DataFrame:
     """Per feature: training mean and population standard deviation (1 when it is 0)."""
-    ex = rows.select(F.posexplode(features).alias("_i", "_x"))
-    stats = ex.groupBy("_i").agg(F.avg("_x").alias("mean"), F.stddev_pop("_x").alias("_sd"))
-    lookup = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    return stats.select(F.element_at(lookup, F.col("_i") + 1).alias("feature"), "mean",
-                        F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0))
-                        .alias("scale"))
+    each = [F.struct(F.lit(name).alias("feature"), F.avg(F.col(features)[i]).alias("mean"), F.stddev_pop(F.col(features)[i]).alias("_sd"))
+            for i, name in enumerate(names)]
+    if not each:
+        return rows.sparkSession.createDataFrame([], "feature string, mean double, scale double")
+    stats = rows.agg(F.array(*each).alias("_all")).select(F.inline("_all")).where(F.col("mean").isNotNull())
+    return stats.select("feature", "mean", F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0)).alias("scale"))
 
 
 # ---------------------------------------------------------------------------
@@ -317,30 +320,71 @@ def logistic_baseline(ft: DataFrame, target: str = TARGET, label: Column | None
         "ticker", "date", "split", "probability", "predicted", "accuracy")
 
 
-def boosted_ranker(ft: DataFrame, target: str = TARGET, seed: int = 42) -> tuple[DataFrame, object, list[str]]:
-    """Gradient-boosted trees: 100 trees of depth 5, step 0.05, 0.8 row and feature sampling."""
-    names = feature_columns(ft, "tree", target)
-    lab = labelled_with_split(ft, target).withColumn(
-        "features", array_to_vector(features_array(names)))
+def fit_boosted(rows: DataFrame, names: list[str], target: str = TARGET, seed: int = 42) -> PipelineModel:
+    """Gradient-boosted trees: 100 trees of depth 5, step 0.05, 0.8 row and feature sampling.
+
+    The pipeline holds its feature list: its first stage gathers those columns.
+    """
+    gather = VectorAssembler(inputCols=names, outputCol="features")
     gbt = GBTRegressor(labelCol=target, featuresCol="features", maxIter=100, maxDepth=5,
                        stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                        seed=seed)
-    model = gbt.fit(lab.where(F.col("split") == "train"))
-    scored = model.transform(lab)
-    quality = scored.groupBy("split").agg(
-        guarded_corr("prediction", target).alias("ic"))
-    out = scored.join(F.broadcast(split_r2(scored, target)), "split") \
-        .join(F.broadcast(quality), "split")
-    return out.select("ticker", "date", "split", "prediction", "r2", "ic"), model, names
+    data = gather.transform(rows.select(F.col(target).cast("double").alias(target), *_filled(names)))
+    return PipelineModel([gather, gbt.fit(data.select(target, "features"))])
+
+
+def _filled(names: list[str]) -> list[Column]:
+    return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names]
+
+
+def boosted_features(model: PipelineModel) -> list[str]:
+    return model.stages[0].getInputCols()
+
+
+def boosted_prediction(rows: DataFrame, model: PipelineModel, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the model's ``prediction`` for every row; missing features count as 0."""
+    kept = [F.col(c).alias(f"_keep_{c}") for c in keep]
+    scored = model.transform(rows.select(*kept, *_filled(boosted_features(model))))
+    return scored.select(*(F.col(f"_keep_{c}").alias(c) for c in keep), "prediction")
+
+
+def boosted_ranker(ft: DataFrame, target: str = TARGET, seed: int = 42) -> tuple[DataFrame, PipelineModel]:
+    """Boosted trees fitted on the train split; prediction, R^2 and IC by split for every labelled row."""
+    lab = labelled_with_split(ft, target)
+    model = fit_boosted(lab.where(F.col("split") == "train"), feature_columns(ft, "tree", target), target, seed)
+    scored = boosted_prediction(lab, model, "ticker", "date", "split", target)
+    return (scored.join(F.broadcast(split_quality(scored, target)), "split")
+            .select("ticker", "date", "split", "prediction", "r2", "ic"), model)
+
+
+def split_quality(scored: DataFrame, target: str = TARGET) -> DataFrame:
+    """R^2 and correlation with the outcome within each split of labelled, scored rows."""
+    return split_r2(scored, target).join(scored.groupBy("split").agg(guarded_corr("prediction", target).alias("ic")), "split")
+
+
+def rank_every_row(ft: DataFrame, linear: dict, boosted: PipelineModel, target: str = TARGET) -> DataFrame:
+    """Both models' predictions for every feature row, ranked within each date, beside their holdout quality.
+
+    ``split`` is null for rows without a label, such as the dates to trade next.
+    """
+    rows = ft.join(ordered_split(ft, target), ["ticker", "date"], "left")
+    keep = ("ticker", "date", "split", target)
+    scored = rows.select(*keep, linear_prediction(linear).alias("prediction")).withColumn("model", F.lit("linear")).unionByName(
+        boosted_prediction(rows, boosted, *keep).withColumn("model", F.lit("boosted")))
+    holdout = scored.where(F.col("split") == "test")
+    quality = [split_quality(holdout.where(F.col("model") == m), target).select(
+        F.lit(m).alias("model"), F.col("r2").alias("holdout_r2"), F.col("ic").alias("holdout_ic")) for m in ("linear", "boosted")]
+    ranked = portfolio.cross_sectional_rank(scored.select("model", "date", "ticker", F.col("prediction").alias("predicted_return")))
+    return (ranked.join(scored.select("model", "date", "ticker", "split"), ["model", "date", "ticker"])
+            .join(F.broadcast(quality[0].unionByName(quality[1])), "model", "left"))
 
 
 def linear_importance(model: dict) -> list[tuple[str, float]]:
     return [(f, abs(c)) for f, c in zip(model["features"], model["coef"])]
 
 
-def tree_importance(model, names: list[str]) -> list[tuple[str, float]]:
-    imp = model.featureImportances.toArray()
-    return [(f, float(v)) for f, v in zip(names, imp)]
+def tree_importance(model: PipelineModel) -> list[tuple[str, float]]:
+    return [(f, float(v)) for f, v in zip(boosted_features(model), model.stages[1].featureImportances.toArray())]
 
 
 # ---------------------------------------------------------------------------

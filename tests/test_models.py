@@ -208,10 +208,10 @@ def test_boosted_trees_recover_a_planted_signal(spark):
             rows.append((f"T{t:02d}", dt_day(d), rsi, sma, y))
     df = spark.createDataFrame(rows, "ticker STRING, date DATE, rsi DOUBLE, sma_5 DOUBLE, "
                                      "forward_return_5d DOUBLE")
-    out, model, names = models.boosted_ranker(df)
+    out, model = models.boosted_ranker(df)
     test = out.where("split = 'test'").first()
     assert test.r2 > 0.8 and test.ic > 0.9
-    imp = dict(models.tree_importance(model, names))
+    imp = dict(models.tree_importance(model))
     assert imp["rsi"] > imp["sma_5"]
 
 
