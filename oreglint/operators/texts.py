@@ -20,7 +20,7 @@ SECTOR = "SECTOR"
 BROADCAST_ROWS = 200_000
 
 
-def _first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str]) -> DataFrame:
+def first_by(df: DataFrame, keys: list[str], order: list[str], rest: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the smallest ``order`` tuple (nulls sort first).
 
     A struct minimum is a sort-based aggregate; leading the grouping with a 64-bit
@@ -120,7 +120,7 @@ def tagged_topic_articles(topic_rows: DataFrame, universe: DataFrame) -> DataFra
 def dedup_by_url(tagged: DataFrame) -> DataFrame:
     """Keep the first article (smallest fetch_id, article_pos) for each url."""
     rest = ["query", "ticker", "text", "timestamp", "source", "tone", "data_source"]
-    return _first_by(tagged, ["url"], ["fetch_id", "article_pos"], rest)
+    return first_by(tagged, ["url"], ["fetch_id", "article_pos"], rest)
 
 
 UNION_COLUMNS = [
@@ -150,7 +150,7 @@ def clean_texts(union: DataFrame, min_chars: int = 20,
     The length test only reads the grouping key, so it runs before the shuffle.
     """
     longer = union.where(F.length("text") > min_chars)
-    kept = _first_by(longer, ["text", "timestamp"], ["feed_rank", "fetch_id", "article_pos"],
+    kept = first_by(longer, ["text", "timestamp"], ["feed_rank", "fetch_id", "article_pos"],
                      list(carry))
     return kept.select("text", "timestamp", "feed_rank", *carry)
 
@@ -159,7 +159,7 @@ def collect_texts(company_rows: DataFrame, topic_dedup: DataFrame, min_chars: in
     """Both news feeds as one deduplicated, ticker-tagged texts table ready for scoring."""
     u = union_text_sources(company_rows, topic_dedup)
     longer = u.where(F.length("text") > min_chars)
-    kept = _first_by(longer, ["text", "timestamp"], ["feed_rank", "fetch_id", "article_pos"],
+    kept = first_by(longer, ["text", "timestamp"], ["feed_rank", "fetch_id", "article_pos"],
                      ["ticker", "source", "url", "data_source", "tone"])
     return kept.select("text", "timestamp", "fetch_id", "article_pos", "ticker", "source", "url",
                        "data_source", "tone")
