@@ -1,7 +1,8 @@
 """Column helpers for ranking and correlation that Spark lacks as built-ins.
 
-* average-tie ranks, within a partition (a date's cross-section) or over a whole
-  table (range buckets with cumulative offsets, so no single task sees all rows);
+* average-tie ranks, within a partition (a date's cross-section) or over groups of any
+  size (sorted ranges with running totals, so no single task sees all rows), and the rank
+  correlations that follow;
 * a correlation that is 0 instead of NaN when a side is constant or there are
   fewer than two pairs.
 """
@@ -33,47 +34,6 @@ def guarded_corr(x: str | Column, y: str | Column) -> Column:
     return F.when(defined, F.corr(xs, ys)).otherwise(F.lit(0.0))
 
 
-def global_average_rank(df: DataFrame, value: str, out: str,
-                        values_per_bucket: int = 1_000_000) -> DataFrame:
-    """Average-tie ascending rank of ``value`` over the whole of ``df`` (non-null values only).
-
-    Returns one row per distinct value: ``(value, out)``.  Distinct values are
-    counted by a partial aggregation and cut into sorted buckets at approximate
-    quantiles (bounds fixed once on the driver, so every use agrees); each
-    bucket's starting offset is the running total of the bucket sizes (a table of
-    one row per bucket), and ranks within a bucket come from a window over that
-    bucket alone, so no task ever has to order the whole table.
-    """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    distinct = counts.count()
-    buckets = max(1, min(4096, -(-distinct // values_per_bucket)))
-    bounds: list[float] = []
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(counts.approxQuantile(value, probs, 1.0 / (4 * buckets))))
-    if not bounds:
-        # One bucket: its offset is 0, and the running count needs no bucket key.
-        within = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-        return ranked.select(value, (F.col("_before") + (F.col("_n") + 1) / F.lit(2.0)).alias(out))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.col(value) > F.lit(b)).cast("int")
-    bucketed = counts.withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select("_bucket", "_offset")
-    within = Window.partitionBy("_bucket").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (bucketed.join(F.broadcast(offsets), "_bucket")
-              .withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))))
-    return ranked.select(value, (F.col("_offset") + F.col("_before")
-                                 + (F.col("_n") + 1) / F.lit(2.0)).alias(out))
-
-
 def running_total(df: DataFrame, within: list[str], order: list[Column], amount: Column, out: str) -> DataFrame:
     """``df`` with the sum of ``amount`` over a row and all rows before it in ``order``, by group of ``within``.
 
@@ -94,3 +54,33 @@ def running_total(df: DataFrame, within: list[str], order: list[Column], amount:
     here = Window.partitionBy(*within, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     return (placed.withColumn("_here", F.sum("_amount").over(here)).join(ranges, same)
             .select(*df.columns, (F.col("_before") + F.col("_here")).alias(out)))
+
+
+def average_ranks(counted: DataFrame, by: list[str], value: str, count: str, out: str) -> DataFrame:
+    """(by, value, out): the rank of each distinct ``value`` within its group, ties sharing the mean of their positions.
+
+    ``counted`` stands for ``count`` rows with each of its rows.  Groups can have any size.
+    """
+    distinct = counted.groupBy(*by, value).agg(F.sum(count).alias("_n"))
+    ranked = running_total(distinct, by, [F.col(value)], F.col("_n"), "_last")
+    return ranked.select(*by, value, (F.col("_last") - (F.col("_n") - 1) / F.lit(2.0)).alias(out))
+
+
+def spearman(pairs: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
+    """(by, ic, n): rank correlation of the non-null pairs of each group, for all groups in one pass.
+
+    ``ic`` is 0 with under two pairs or a constant side.  Equal pairs are counted before they
+    are ranked, so a value that many rows share is one row in every join.
+    """
+    pairs = pairs.select(*by, F.col(x).alias("_x"), F.col(y).alias("_y")).where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    counted = materialize(pairs.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counted.groupBy(*by).agg(F.sum("_c").alias("n"))
+    ranked = counted
+    for value, rank in (("_x", "_rx"), ("_y", "_ry")):
+        ranked = ranked.join(average_ranks(counted, by, value, "_c", rank), [*by, value])
+    ranked = ranked.join(sizes, by)
+    # The mean rank is known, so the sums don't cancel.
+    dx, dy = (F.col(rank) - (F.col("n") + 1) / F.lit(2.0) for rank in ("_rx", "_ry"))
+    sums = ranked.groupBy(*by).agg(F.max("n").alias("n"), *(F.sum(F.col("_c") * v).alias(k) for k, v in (("_xy", dx * dy), ("_xx", dx * dx), ("_yy", dy * dy))))
+    spread = F.sqrt("_xx") * F.sqrt("_yy")
+    return sums.select(*by, F.when(spread > 0, F.col("_xy") / spread).otherwise(F.lit(0.0)).alias("ic"), "n")

@@ -32,6 +32,7 @@ from oreglint.operators import portfolio
 TARGET = "forward_return_5d"
 MIN_LABELLED = 20
 TEST_SHARE = 0.3
+TREES = 100
 
 # Name fragments that make a column a model input, by profile.
 TREE_FRAGMENTS = ["supply_risk", "demand", "cost_pressure", "regulatory", "production",
@@ -326,7 +327,7 @@ def fit_boosted(rows: DataFrame, names: list[str], target: str = TARGET, seed: i
     The pipeline holds its feature list: its first stage gathers those columns.
     """
     gather = VectorAssembler(inputCols=names, outputCol="features")
-    gbt = GBTRegressor(labelCol=target, featuresCol="features", maxIter=100, maxDepth=5,
+    gbt = GBTRegressor(labelCol=target, featuresCol="features", maxIter=TREES, maxDepth=5,
                        stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                        seed=seed)
     data = gather.transform(rows.select(F.col(target).cast("double").alias(target), *_filled(names)))

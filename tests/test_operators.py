@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from oreglint.functions.stats import spearman
 from oreglint.operators import (backtest, incremental, ingest, metrics, portfolio, prices,
                                 scoring, sentiment, texts, universe)
 from oreglint.sources.tables import read_table
@@ -213,15 +214,26 @@ def test_empty_pairs_evaluate_to_zero(spark):
     assert (e.ic, e.hit_rate, e.mse, e.mae, e.r2, e["count"]) == (0.0, 0.0, 0.0, 0.0, 0.0, 0)
 
 
-def test_global_rank_matches_pandas_with_many_buckets(spark):
+@pytest.mark.parametrize("partitions", [1, 8, 300])
+def test_rank_correlations_match_pandas_at_any_partition_count(spark, partitions):
     rng = np.random.default_rng(3)
-    vals = rng.integers(0, 50, 2000).astype(float)
-    df = spark.createDataFrame([(float(v),) for v in vals], "v DOUBLE")
-    from oreglint.functions.stats import global_average_rank
-    got = {r.v: r.r for r in global_average_rank(df, "v", "r", values_per_bucket=5).collect()}
-    want = pd.Series(vals).rank(method="average")
-    for v, rk in zip(vals, want):
-        assert got[v] == pytest.approx(rk)
+    groups = {"ties": (rng.integers(0, 4, 300), rng.integers(0, 3, 300)), "free": (rng.normal(size=200), rng.normal(size=200)),
+              "same": (np.ones(50), rng.normal(size=50)), "one": ([1.0], [2.0])}
+    rows = [(g, float(a), float(b)) for g, (x, y) in groups.items() for a, b in zip(x, y)] + [("one", None, 1.0), ("one", 1.0, None)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r.g: (r.ic, r.n) for r in spearman(df, ["g"], "x", "y").collect()}
+        whole = spearman(df.withColumn("all", F.lit(1)), ["all"], "x", "y").first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for g in ("ties", "free"):
+        x, y = (pd.Series(side) for side in groups[g])
+        assert got[g] == (pytest.approx(x.rank().corr(y.rank()), abs=1e-12), len(x))
+    assert got["same"] == (0, 50) and got["one"] == (0, 1)
+    known = pd.DataFrame(rows, columns=["g", "x", "y"]).dropna()
+    assert whole.ic == pytest.approx(known["x"].rank().corr(known["y"].rank()), abs=1e-12) and whole.n == len(known)
 
 
 def test_company_names_and_segments(spark):
