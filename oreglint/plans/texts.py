@@ -111,7 +111,10 @@ def align_market_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_lookback_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     t = texts_table(spark, data_dir)
     terms = read_table(spark, data_dir, "topic_news").select(F.col("query").alias("term"))
-    return texts.topic_lookback_filter(t, terms).select(
+    # Equal texts of one time don't change the latest time, so it is found before they are brought together.
+    rows = texts.union_text_sources(company_rows(spark, data_dir), dedup_by_url(spark, data_dir))
+    latest = rows.where(F.length("text") > 20).agg(F.max("timestamp")).first()[0]
+    return texts.topic_lookback_filter(t, terms, latest).select(
         "text", "timestamp", "ticker", "source", "url", "data_source")
 
 
