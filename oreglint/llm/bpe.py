@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Longer pieces are joined with a heap: the matrix takes a round for each join.
 MATRIX_BYTES = 256
 #: Pieces whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Characters of text whose new pieces are encoded together.
 GROUP_CHARACTERS = 1_000_000
 _ROWS = 1 << 14
@@ -167,30 +167,43 @@ def encode_pieces(pieces: list[bytes], rank: dict[bytes, int], pairs: PairTable)
     return out
 
 
+def _encoding(vocabulary: list[bytes], pattern: str) -> Callable[[pd.Series], list[bytes]]:
+    """What gives the ids of a batch of texts; it remembers pieces from batch to batch."""
+    import regex
+
+    rank = {t: i for i, t in enumerate(vocabulary) if t}
+    pairs, split = PairTable(vocabulary), regex.compile(pattern).findall
+    known: dict[str, bytes] = {}
+
+    def encode(texts: pd.Series) -> list[bytes]:
+        found: list[bytes] = []
+        # New pieces of many texts are encoded together: short matrices cost as much as long ones.
+        group = np.cumsum([len(t or "") for t in texts]) // GROUP_CHARACTERS
+        for g in np.unique(group):
+            pieces = [split(t) if t else [] for t in texts[group == g]]
+            new = list(set().union(*pieces).difference(known))
+            known.update(zip(new, encode_pieces([p.encode("utf-8", "surrogatepass") for p in new], rank, pairs)))
+            found += [b"".join([known[p] for p in own]) for own in pieces]
+            if len(known) > REMEMBERED:
+                known.clear()
+        return found
+
+    return encode
+
+
+def _decoded(ids: bytes | None, vocabulary: list[bytes]) -> bytes:
+    return b"".join(map(vocabulary.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def encoder(spark: SparkSession, tokens: list[bytes], pattern: str):
     """A column function from text to its ids."""
     shared = spark.sparkContext.broadcast(tokens)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        vocabulary = shared.value
-        rank = {t: i for i, t in enumerate(vocabulary) if t}
-        pairs, split = PairTable(vocabulary), regex.compile(pattern).findall
-        known: dict[str, bytes] = {}
+        encode = _encoding(shared.value, pattern)
         for texts in batches:
-            found: list[bytes] = []
-            # New pieces of many texts are encoded together: short matrices cost as much as long ones.
-            group = np.cumsum([len(t or "") for t in texts]) // GROUP_CHARACTERS
-            for g in np.unique(group):
-                pieces = [split(t) if t else [] for t in texts[group == g]]
-                new = list(set().union(*pieces).difference(known))
-                known.update(zip(new, encode_pieces([p.encode("utf-8", "surrogatepass") for p in new], rank, pairs)))
-                found += [b"".join([known[p] for p in own]) for own in pieces]
-                if len(known) > REMEMBERED:
-                    known.clear()
-            yield pd.Series(found, dtype=object)
+            yield pd.Series(encode(texts), dtype=object)
 
     return lambda text: ids(text)
 
@@ -201,13 +214,29 @@ def decoder(spark: SparkSession, tokens: list[bytes]):
 
     @F.pandas_udf("binary")
     def data(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
         for values in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(v or b"", "<u4").tolist())) for v in values], dtype=object)
+            yield pd.Series([_decoded(v, shared.value) for v in values], dtype=object)
 
     return lambda ids: data(ids)
 
 
+def round_trip(spark: SparkSession, tokens: list[bytes], pattern: str):
+    """A column function from text to its ``ids`` and the bytes that they decode to, ``data``.
+
+    Encoder and decoder share a Python process and its vocabulary.
+    """
+    shared = spark.sparkContext.broadcast(tokens)
+
+    @F.pandas_udf("ids binary, data binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode = _encoding(shared.value, pattern)
+        for texts in batches:
+            ids = encode(texts)
+            yield pd.DataFrame({"ids": ids, "data": [_decoded(v, shared.value) for v in ids]}, dtype=object)
+
+    return lambda text: both(text)
+
+
 def n_ids(ids: Column) -> Column:
     """How many ids a value of the encoder holds."""
     return (F.octet_length(ids) / 4).cast("long")

@@ -64,9 +64,10 @@ def token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     """Byte-level BPE ids of all documents, and the texts that they decode to."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokens = bpe.read_ranks(spark, f"{folder}/byte_bpe_50k.tiktoken")
-    ids = table(spark, data_dir, "documents").select("doc_id", bpe.encoder(spark, tokens, PIECE_PATTERN)("text").alias("ids"))
-    return ids.select("doc_id", bpe.n_ids(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decoder(spark, tokens)("ids"), 256).alias("decoded_sha256"))
+    coded = bpe.round_trip(spark, tokens, PIECE_PATTERN)("text")
+    rows = table(spark, data_dir, "documents").select("doc_id", coded.alias("coded"))
+    return rows.select("doc_id", bpe.n_ids(F.col("coded.ids")).alias("n_tokens"), F.sha2("coded.ids", 256).alias("ids_sha256"),
+                       F.sha2("coded.data", 256).alias("decoded_sha256"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

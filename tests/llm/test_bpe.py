@@ -38,6 +38,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, tokens):
         got = [int.from_bytes(r.ids[k: k + 4], "little") for k in range(0, len(r.ids), 4)]
         assert got == want, repr(text[:80])
         assert r.n == len(want) and bytes(r.data) == text.encode()
+    both = frame.select("id", bpe.round_trip(spark, tokens, PATTERN)("text").alias("b")).select("id", "b.*").collect()
+    assert {r.id: (r.ids, r.data) for r in both} == {r.id: (r.ids, r.data) for r in rows}
 
 
 def test_empty_table(spark, tokens):
