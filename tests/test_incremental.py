@@ -66,6 +66,18 @@ def test_live_rebalance_rerun_is_idempotent(spark, small_dir):
     assert a == b and len(a) > 0
 
 
+def test_a_missed_date_is_stored_before_the_rebalance(spark, tmp_path):
+    """Each date has another best ticker; after two more dates, only the last two books are compared."""
+    def trades(n_dates):
+        rows = [(f"T{i}", dt.date(2024, 1, 5) + dt.timedelta(7 * d), "ridge_v1", 0.9 if i == d else i / 100) for d in range(n_dates) for i in range(4)]
+        spark.createDataFrame(rows, "ticker string, date date, model string, predicted_return double").write.mode("overwrite").parquet(f"{tmp_path}/signals.parquet")
+        return sorted((str(r.date), r.action, r.ticker) for r in incremental_jobs.live_rebalance(spark, str(tmp_path)).collect())
+
+    # The 70th percentile lies between the second and the best prediction, so a book has one position.
+    assert trades(2) == [("2024-01-12", "close", "T0"), ("2024-01-12", "open", "T1")]
+    assert trades(4) == [("2024-01-26", "close", "T2"), ("2024-01-26", "open", "T3")]
+
+
 def test_freshness_windows_and_missing_data(spark):
     as_of = dt.datetime(2025, 1, 8)
     # made-up latest times for the test
