@@ -33,6 +33,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from oreglint.llm.storage import keep_keys, stored
 from oreglint.llm.words import CHUNK_BYTES, chunks, encode, mix, split_words
@@ -44,8 +45,10 @@ LINK = (3, 4)
 DELETIONS, SEGMENTS_FROM = 7, 6
 #: Pairs that each group tries first, of those to other groups.
 CLOSEST = 4
-#: Cells of the table that estimates how often a signature occurs.
-CELLS = 1 << 20
+#: Parities of more bytes than this are folded before they go to every signature of a set.
+COARSER_FROM = 512
+#: Cells of the table that estimates how often a signature occurs, and the slices that it is added up in.
+CELLS, SLICES = 1 << 23, 64
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -166,44 +169,49 @@ def least_difference(cells: list[bytes], size: np.ndarray, a: np.ndarray, b: np.
 
 
 def profile(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, key, size, cells) of every document's set, and about how often signatures occur by cell."""
+    """(doc_id, key, size, cells) of every document's set, and about how often signatures occur by cell.
+
+    Counts are given as eight times their binary logarithm, in a byte each.
+    """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cost = np.zeros(CELLS, np.int64)
+        cost = np.zeros(CELLS, np.uint32)
         for rows in batches:
             for first, run in chunks(rows["text"].to_list()):
                 text, value = shingles(run)
                 key, size = set_keys(text, value, len(run))
-                cost += np.bincount((signatures(text, value, size, None)[1] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                np.add.at(cost, (signatures(text, value, size, None)[1] % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
                 yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[first: first + len(run)], "key": key.view(np.int64), "size": size,
-                                    "cells": parities(text, value, size), "cost": None})
+                                    "cells": parities(text, value, size), "slice": None, "cost": None})
         if cost.any():
-            yield pd.DataFrame({"doc_id": [None], "key": [None], "size": [None], "cells": [None], "cost": [zlib.compress(cost.astype(np.int64).tobytes(), 1)]})
+            for i, counts in enumerate(np.minimum(cost, 0xFFFF).astype(np.uint16).reshape(SLICES, -1)):
+                yield pd.DataFrame({"doc_id": [None], "key": [None], "size": [None], "cells": [None], "slice": [i], "cost": [zlib.compress(counts.tobytes(), 1)]})
 
-    def add(key, rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(CELLS, np.int64)
-        for data in rows["cost"]:
-            total += np.frombuffer(zlib.decompress(data), np.int64)
-        return pd.DataFrame({"cost": [zlib.compress(total.tobytes(), 1)]})
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {}
+        for rows in batches:
+            for i, data in zip(rows["slice"], rows["cost"]):
+                total[i] = total.get(i, 0) + np.frombuffer(zlib.decompress(data), np.uint16).astype(np.int64)
+        for i, counts in total.items():
+            yield pd.DataFrame({"slice": [i], "cost": [np.minimum(255, np.round(8 * np.log2(1.0 + counts))).astype(np.uint8).tobytes()]})
 
-    out = stored(docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, key long, size long, cells binary, cost binary"), "sets")
-    parts = out.where("cost is not null").withColumn("part", F.monotonically_increasing_id() % 16)
-    total = np.zeros(CELLS, np.int64)
-    for r in parts.groupBy("part").applyInPandas(add, "cost binary").collect():
-        total += np.frombuffer(zlib.decompress(r["cost"]), np.int64)
-    return out.where("size is not null").drop("cost"), total
+    out = stored(docs.select("doc_id", "text").mapInPandas(describe, "doc_id long, key long, size long, cells binary, slice int, cost binary"), "sets")
+    total = np.zeros((SLICES, CELLS // SLICES), np.uint8)
+    for r in out.where("cost is not null").select("slice", "cost").repartition("slice").mapInPandas(add, "slice int, cost binary").toLocalIterator():
+        total[r["slice"]] = np.frombuffer(r["cost"], np.uint8)
+    return out.where("size is not null").drop("slice", "cost"), total.ravel()
 
 
 def rarity(text: np.ndarray, value: np.ndarray, size: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """How rare each set's subsets are on average; of near copies, their common original has the lowest value."""
     of, sign = signatures(text, value, size, None)
-    common = np.bincount(of, np.log2(1.0 + cost[sign % np.uint64(CELLS)]), len(size)) / np.maximum(1, np.bincount(of, minlength=len(size)))
+    common = np.bincount(of, cost[sign % np.uint64(CELLS)] / 8, len(size)) / np.maximum(1, np.bincount(of, minlength=len(size)))
     return np.round(-1000 * common).astype(np.int32)
 
 
 def offers(docs: DataFrame, cost: np.ndarray) -> DataFrame:
     """(sign, rarity, key, size): the signatures that each set offers."""
-    shared = docs.sparkSession.sparkContext.broadcast(cost.astype(np.int64))
+    shared = docs.sparkSession.sparkContext.broadcast(cost)
 
     def offer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -298,6 +306,16 @@ def components(links: DataFrame) -> DataFrame:
             return label
 
 
+@F.pandas_udf(BinaryType())
+def coarser(cells: pd.Series) -> pd.Series:
+    """Parities of large sets in a quarter of the cells; those of others as they are."""
+
+    def fold(data: bytes) -> bytes:
+        return np.bitwise_xor.reduce(np.frombuffer(data, np.uint64).reshape(4, -1), axis=0).tobytes() if len(data) > COARSER_FROM else data
+
+    return cells.map(fold)
+
+
 def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of nodes that sizes and parities don't rule out; ``sets`` has node, size and cells."""
 
@@ -379,20 +397,30 @@ def group_documents(docs: DataFrame) -> DataFrame:
     links = links.union(linked(docs, rest))
     label = components(links)
 
-    # One row for each set until its group is known, however many signatures it shares.
+    # One row for each set, however many signatures it shares, wherever its group or cells are looked up.
     members = met.where("sign is not null").groupBy(F.col("b").alias("key")).agg(F.collect_set("sign").alias("signs"))
-    members = members.join(first, "key").join(label, "node", "left")
-    members = stored(members.select(F.explode("signs").alias("sign"), "node", F.coalesce("component", "node").alias("component")), "members")
+    members = stored(members.join(first, "key").select("node", "signs"), "members")
+
+    def by_signature(*columns: str) -> DataFrame:
+        placed = members.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        if columns:
+            placed = placed.join(known.select("node", "size", coarser("cells").alias("cells")), "node")
+        return placed.select(F.explode("signs").alias("sign"), "node", "component", *columns)
+
+    def mixed() -> DataFrame:
+        """Signatures with sets of several components; of those with the same sets, one."""
+        held = by_signature().groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+                                                  F.bit_xor(F.xxhash64("node")).alias("nodes"))
+        return held.where("low != high").groupBy("low", "high", "n", "nodes").agg(F.min("sign").alias("sign")).select("sign")
+
     # The closest pairs join nearly all groups, so that few pairs are left when all are looked at.
     for closest in (CLOSEST, None):
-        mixed = members.groupBy("sign").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("sign")
-        members = stored(members.join(mixed, "sign", "left_semi"), "members-apart")
-        rest = across(members.join(known.drop("key"), "node"), closest).join(pairs, ["a", "b"], "left_anti")
-        more = linked(docs, stored(rest, "pairs-across"))
+        members = stored(by_signature().join(mixed(), "sign", "left_semi").groupBy("node").agg(F.collect_list("sign").alias("signs")), "members-apart")
+        rest = stored(across(by_signature("size", "cells"), closest).join(pairs, ["a", "b"], "left_anti"), "pairs-across")
+        more = linked(docs, stored(possible(rest, known), "pairs-possible"))
         if not more.isEmpty():
             links = links.union(more)
             label = components(links)
-            members = members.drop("component").join(label, "node", "left").select("sign", "node", F.coalesce("component", "node").alias("component"))
 
     found = sets.join(first, "key", "left").join(label, "node", "left")
     return found.select("doc_id", F.col("size").alias("n_shingles"),
