@@ -36,6 +36,23 @@ def test_batch_by_batch_equals_replay(spark, small_dir, tmp_path):
                                  .select(*BARS.fieldNames()))
 
 
+def test_versions_are_stored_as_changes(spark, tmp_path):
+    """Every version can be read, and no bar is written again for the versions that it lives on in."""
+    first = dt.datetime(2024, 1, 1, 12)
+    # made-up bars for the test: one a day, each corrected three days later; the last batch brings an old bar only
+    rows = [("A", (first + dt.timedelta(d)).date(), *[float(d + late)] * 4, d, first + dt.timedelta(d + late)) for d in range(20) for late in (0, 3)]
+    rows.append(("A", dt.date(2023, 1, 1), *[1.0] * 4, 1, first + dt.timedelta(24)))
+    bars, root = spark.createDataFrame(rows, BARS), str(tmp_path / "changes")
+    incremental.write_changes(bars, root)
+    assert spark.read.parquet(root).count() == len(rows)
+    whole = incremental.replay_versions(bars, window_days=5)
+    for d in (0, 2, 3, 8, 22):
+        day = (first + dt.timedelta(d)).date()
+        want = whole.where(F.col("run_date") == day).select(*BARS.fieldNames())
+        assert _rows(incremental.read_version(spark, root, BARS, day, window_days=5)) == _rows(want), day
+    assert [r.date for r in incremental.read_version(spark, root, BARS, window_days=6).collect()] == [dt.date(2024, 1, 19), dt.date(2024, 1, 20)]
+
+
 def test_csv_round_trip_keeps_rows_and_types(spark, small_dir):
     back = incremental_jobs.table_io(spark, small_dir, "csv")
     bars = read_table(spark, small_dir, "bars")
