@@ -47,6 +47,18 @@ def test_plan_has_no_nested_loops_or_python(spark, small_dir, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+def test_scoring_stays_one_expression_for_all_phrases(spark):
+    """Code with a test for each phrase gets too long for the JVM to compile."""
+    from oreglint.operators import scoring
+    # made-up lexicon and text for the test
+    rows = [("demand", f"phrase {i}", 0.1) for i in range(250)] + [("supply_risk", "Phrase 7", -0.2), ("production", "it's", 0.3)]
+    lexicon = spark.createDataFrame(rows, "category string, phrase string, weight double")
+    scored = scoring.score_texts(spark.createDataFrame([("It's PHRASE 77",), (None,)], "text string"), lexicon)
+    assert _plan(scored).lower().count("contains(") < 10
+    got = {r.text: (r.demand_score, r.supply_risk_score, r.production_sentiment) for r in scored.collect()}
+    assert got == {"It's PHRASE 77": (0.2, -0.2, 0.3), None: (0.0, 0.0, 0.0)}
+
+
 def test_python_runs_only_for_models(spark, small_dir):
     plan = _plan(text_jobs.classify_sentiment(spark, small_dir))
     assert "ArrowEvalPython" in plan
