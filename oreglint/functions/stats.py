signal_study: rank returns once for all scores

Symptom: signal_study shuffled more than five times what it reads, since every pair of a day's scores and its returns became 21 rows before it was ranked.
Evidence: over 0.12 GB it had written 627 MB of shuffle when it ran out of its 0.77 GB of disk; most of it were the 4.1 million rows that spearman moved for each ranking and join. Over 0.01 GB it wrote 78 MB.
Fix: spearman takes several columns for each side and keeps the scores side by side while it ranks the returns. It then adds rows up by score value, so ranks of scores are no longer joined back to the rows. running_total sums several columns in one pass.
Effect: at 1 GB of input CPU 2007 -> 1108 s, shuffle 7.59 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 688 -> 226 MB; at 6 GB of input CPU 9617 -> 4864 s, shuffle 40.64 -> 17.27 GB, spill 3.82 -> 0.00 GB, read 7.18 -> 7.18 GB, longest task 74 -> 74 s, peak JVM execution memory of a task 1309 -> 503 MB; with hot keys, at 1 GB of input CPU 1726 -> 1126 s, shuffle 7.27 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 688 -> 202 MB.

@@ -34,53 +34,67 @@ def guarded_corr(x: str | Column, y: str | Column) -> Column:
     return F.when(defined, F.corr(xs, ys)).otherwise(F.lit(0.0))
 
 
-def running_total(df: DataFrame, within: list[str], order: list[Column], amount: Column, out: str) -> DataFrame:
-    """``df`` with the sum of ``amount`` over a row and all rows before it in ``order``, by group of ``within``.
+def running_total(df: DataFrame, within: list[str], order: list[Column], amounts: dict[str, Column], totals: bool = False) -> DataFrame:
+    """``df`` with the sum of each of ``amounts`` over a row and all rows before it in ``order``, by group of ``within``.
 
     Groups can have any size: rows are sorted into ranges over all tasks, a window adds up
     each range, and a table with one row for each range and group brings what came before.
     ``order`` should tell all rows of a group apart; of equal rows, any may come first.
+    With ``totals``, columns ``<name>_total`` have the sums over the whole group.
     """
     placed = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     # The range of a row must be the same wherever it is read, so it is stored with the row.
-    placed = materialize(placed.withColumn("_amount", amount).withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(placed.withColumn("_place", F.monotonically_increasing_id()))
     placed = placed.withColumn("_range", F.shiftright("_place", 33))
-    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = placed.groupBy(*within, "_range").agg(F.sum("_amount").alias("_total"))
-    ranges = ranges.select(*(F.col(k).alias(f"_of_{k}") for k in within), F.col("_range").alias("_of"), F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    group = Window.partitionBy(*within)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*within, "_range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
+    ranges = ranges.select(*(F.col(k).alias(f"_of_{k}") for k in within), F.col("_range").alias("_of"),
+                           *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_before_{name}") for name in amounts),
+                           *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts if totals))
     same = F.col("_range") == F.col("_of")
     for k in within:
         same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
     here = Window.partitionBy(*within, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    return (placed.withColumn("_here", F.sum("_amount").over(here)).join(ranges, same)
-            .select(*df.columns, (F.col("_before") + F.col("_here")).alias(out)))
+    return (placed.select("*", *(F.sum(a).over(here).alias(f"_here_{name}") for name, a in amounts.items())).join(ranges, same)
+            .select(*df.columns, *((F.col(f"_before_{name}") + F.col(f"_here_{name}")).alias(name) for name in amounts),
+                    *(f"{name}_total" for name in amounts if totals)))
 
 
-def average_ranks(counted: DataFrame, by: list[str], value: str, count: str, out: str) -> DataFrame:
-    """(by, value, out): the rank of each distinct ``value`` within its group, ties sharing the mean of their positions.
+def average_ranks(values: DataFrame, by: list[str], value: str, counts: dict[str, str]) -> DataFrame:
+    """``values`` with how far the rank of each value lies from the mean rank of its group, ties sharing the mean of their positions.
 
-    ``counted`` stands for ``count`` rows with each of its rows.  Groups can have any size.
+    ``values`` has one row for each distinct value of a group.  ``counts`` names the columns to
+    add, each with the column that says how many rows a value stands for.  Groups can have any size.
     """
-    distinct = counted.groupBy(*by, value).agg(F.sum(count).alias("_n"))
-    ranked = running_total(distinct, by, [F.col(value)], F.col("_n"), "_last")
-    return ranked.select(*by, value, (F.col("_last") - (F.col("_n") - 1) / F.lit(2.0)).alias(out))
+    ranked = running_total(values, by, [F.col(value)], {out: F.col(n) for out, n in counts.items()}, totals=True)
+    # Half of the rows before a value less half of the rows after it.
+    away = {out: (2 * F.col(out) - F.col(n) - F.col(f"{out}_total")) / F.lit(2.0) for out, n in counts.items()}
+    return ranked.select(*values.columns, *(c.alias(out) for out, c in away.items()))
 
 
-def spearman(pairs: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
-    """(by, ic, n): rank correlation of the non-null pairs of each group, for all groups in one pass.
+def spearman(pairs: DataFrame, by: list[str], x: str | list[str], y: str | list[str]) -> DataFrame:
+    """(by, x, y, ic, n): rank correlation of each column of ``x`` with each column of ``y`` over their non-null pairs, by group.
 
-    ``ic`` is 0 with under two pairs or a constant side.  Equal pairs are counted before they
-    are ranked, so a value that many rows share is one row in every join.
+    ``ic`` is 0 with under two pairs or a constant side.  The columns of ``x`` stay side by side
+    while those of ``y`` are ranked.  Rows are then added up by value of ``x``, so a value that
+    many rows share is one row when ``x`` is ranked, and its ranks needn't go back to the rows.
     """
-    pairs = pairs.select(*by, F.col(x).alias("_x"), F.col(y).alias("_y")).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    counted = materialize(pairs.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c")))
-    sizes = counted.groupBy(*by).agg(F.sum("_c").alias("n"))
-    ranked = counted
-    for value, rank in (("_x", "_rx"), ("_y", "_ry")):
-        ranked = ranked.join(average_ranks(counted, by, value, "_c", rank), [*by, value])
-    ranked = ranked.join(sizes, by)
-    # The mean rank is known, so the sums don't cancel.
-    dx, dy = (F.col(rank) - (F.col("n") + 1) / F.lit(2.0) for rank in ("_rx", "_ry"))
-    sums = ranked.groupBy(*by).agg(F.max("n").alias("n"), *(F.sum(F.col("_c") * v).alias(k) for k, v in (("_xy", dx * dy), ("_xx", dx * dx), ("_yy", dy * dy))))
+    xs, ys = ({f"_{side}{i}": c for i, c in enumerate([names] if isinstance(names, str) else names)} for side, names in (("x", x), ("y", y)))
+    pairs = pairs.select(*by, *(F.col(c).alias(k) for k, c in (xs | ys).items())).where(F.coalesce(*xs).isNotNull() & F.coalesce(*ys).isNotNull())
+    counted = materialize(pairs.groupBy(*by, *xs, *ys).agg(F.count(F.lit(1)).alias("_c")))
+
+    each_y = F.inline(F.array(*(F.struct(F.lit(c).alias("y"), F.col(k).alias("_y")) for k, c in ys.items())))
+    rows = counted.select(*by, *xs, "_c", each_y).where(F.col("_y").isNotNull())
+    # Columns of x can be null in different rows, so each has ranks of y of its own.
+    values = rows.groupBy(*by, "y", "_y").agg(*(F.sum(F.when(F.col(k).isNotNull(), F.col("_c")).otherwise(0)).alias(f"_n{k}") for k in xs))
+    rows = rows.join(average_ranks(values, [*by, "y"], "_y", {f"_dy{k}": f"_n{k}" for k in xs}), [*by, "y", "_y"])
+
+    each_x = F.inline(F.array(*(F.struct(F.lit(c).alias("x"), F.col(k).alias("_x"), F.col(f"_dy{k}").alias("_dy")) for k, c in xs.items())))
+    c, dx, dy = (F.col(k) for k in ("_c", "_dx", "_dy"))
+    values = rows.select(*by, "y", "_c", each_x).where(F.col("_x").isNotNull()).groupBy(*by, "x", "y", "_x").agg(
+        F.sum(c).alias("_c"), F.sum(c * dy).alias("_dy"), F.sum(c * dy * dy).alias("_yy"))
+    sums = average_ranks(values, [*by, "x", "y"], "_x", {"_dx": "_c"}).groupBy(*by, "x", "y").agg(
+        F.sum(c).alias("n"), F.sum(dx * dy).alias("_xy"), F.sum(c * dx * dx).alias("_xx"), F.sum("_yy").alias("_yy"))
     spread = F.sqrt("_xx") * F.sqrt("_yy")
-    return sums.select(*by, F.when(spread > 0, F.col("_xy") / spread).otherwise(F.lit(0.0)).alias("ic"), "n")
+    return sums.select(*by, "x", "y", F.when(spread > 0, F.col("_xy") / spread).otherwise(F.lit(0.0)).alias("ic"), "n")

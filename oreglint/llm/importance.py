@@ -136,6 +136,6 @@ def draw(docs: DataFrame, target: DataFrame, percent: int = 5, least_words: int
 
     able = (F.col("n_words") >= least_words) & F.col("doc_id").isNotNull()
     drawn = scored.where(able).count() * percent // 100
-    ranked = running_total(scored.where(able), [], [F.desc("score"), F.asc("doc_id"), F.asc("n_features"), F.asc("weight")], F.lit(1), "rank")
+    ranked = running_total(scored.where(able), [], [F.desc("score"), F.asc("doc_id"), F.asc("n_features"), F.asc("weight")], {"rank": F.lit(1)})
     ranked = ranked.withColumn("rank", F.when(F.col("rank") <= drawn, F.col("rank")))
     return ranked.unionByName(scored.where(~able).withColumn("rank", F.lit(None).cast("long"))).select("doc_id", "n_features", "weight", "score", "rank")

@@ -25,16 +25,14 @@ def signal_study(scored: DataFrame, forward: DataFrame) -> DataFrame:
     no pairs.  Values count as equal if they agree to nine decimals.
     """
     daily = scored.where(F.col("timestamp").isNotNull()).groupBy("feed_rank", "ticker", F.to_date("timestamp").alias("date")) \
-        .agg(*(F.avg(c).alias(c) for c in SIGNALS))
-    signals = F.explode(F.array(*(F.struct(F.lit(c).alias("signal"), F.round(c, 9).alias("value")) for c in SIGNALS)))
-    returns = F.explode(F.array(*(F.struct(F.lit(h).alias("horizon"), F.round(f"forward_return_{h}d", 9).alias("later")) for h in HORIZONS)))
-    later = forward.select("ticker", "date", returns.alias("r")).where(F.col("r.later").isNotNull())
-    pairs = daily.select("feed_rank", "ticker", "date", signals.alias("s")).join(later, ["ticker", "date"])
-    keys = ["feed_rank", "signal", "horizon"]
-    found = spearman(pairs.select("feed_rank", "s.*", "r.*"), keys, "value", "later")
-    every = scored.sparkSession.createDataFrame([(f, s, h) for f in range(1, FEEDS + 1) for s in SIGNALS for h in HORIZONS],
-                                                "feed_rank int, signal string, horizon int")
-    return every.join(found, keys, "left").select(*keys, F.coalesce("ic", F.lit(0.0)).alias("ic"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+        .agg(*(F.round(F.avg(c), 9).alias(c) for c in SIGNALS))
+    returns = {f"forward_return_{h}d": h for h in HORIZONS}
+    pairs = daily.join(forward.select("ticker", "date", *(F.round(c, 9).alias(c) for c in returns)), ["ticker", "date"])
+    found = spearman(pairs, ["feed_rank"], SIGNALS, list(returns)).withColumnsRenamed({"x": "signal", "y": "return"})
+    every = scored.sparkSession.createDataFrame([(f, s, c, h) for f in range(1, FEEDS + 1) for s in SIGNALS for c, h in returns.items()],
+                                                "feed_rank int, signal string, return string, horizon int")
+    return every.join(found, ["feed_rank", "signal", "return"], "left").select(
+        "feed_rank", "signal", "horizon", F.coalesce("ic", F.lit(0.0)).alias("ic"), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def reports(payloads: DataFrame) -> DataFrame:

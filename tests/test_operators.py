@@ -236,6 +236,22 @@ def test_rank_correlations_match_pandas_at_any_partition_count(spark, partitions
     assert whole.ic == pytest.approx(known["x"].rank().corr(known["y"].rank()), abs=1e-12) and whole.n == len(known)
 
 
+def test_rank_correlations_of_several_columns_match_pandas(spark):
+    """Each pair of columns uses the rows where both are known; rows without a group don't count."""
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({"a": rng.integers(0, 3, 200), "b": rng.normal(size=200), "c": rng.integers(0, 9, 200), "d": rng.normal(size=200)}, dtype=float)
+    table = table.mask(rng.random(table.shape) < 0.3)
+    rows = [(g, *(None if v != v else v for v in r)) for g, r in zip(["p", "q"] * 100, table.itertuples(index=False))]
+    df = spark.createDataFrame([*rows, *rows[:20], (None, 1.0, 1.0, 1.0, 1.0), ("r", 1.0, None, None, 2.0)], "g string, a double, b double, c double, d double")
+    got = {(r.g, r.x, r.y): (r.ic, r.n) for r in spearman(df, ["g"], ["a", "b"], ["c", "d"]).collect()}
+    known = df.toPandas()
+    want = {("r", "a", "d"): (0, 1)}
+    for g, x, y in ((g, x, y) for g in "pq" for x in "ab" for y in "cd"):
+        both = known.loc[known["g"] == g, [x, y]].dropna()
+        want[g, x, y] = (pytest.approx(both[x].rank().corr(both[y].rank()), abs=1e-12), len(both))
+    assert got == want
+
+
 def test_company_names_and_segments(spark):
     rows = [("A", "Acme Group Ltd"), ("B", "Acme Public Limited Company"), ("C", "Acme Co/The"),
             ("D", None)]

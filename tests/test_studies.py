@@ -74,3 +74,20 @@ def test_signal_study(spark):
     assert got[1, "sentiment_score", 1] == (0, 6) and got[1, "demand_score", 5] == (0, 1) and got[3, "demand_score", 1] == (0, 0)
     empty = studies.signal_study(spark.createDataFrame([], schema), forward)
     assert empty.count() == 84
+
+
+def test_signal_study_with_unknown_scores(spark):
+    """A day without a score leaves out that score's pair only; texts without time, feed or ticker count nowhere."""
+    def text(feed, ticker, i, demand):
+        values = {c: float(i) for c in studies.SIGNALS} | {"demand_score": demand}
+        return (feed, ticker, dt.datetime.combine(day(i), dt.time(9)), *values.values())
+
+    scored = [text(2, "A", i, None if i == 3 else -float(i)) for i in range(5)] + [text(None, "A", 1, 5.0), text(2, None, 1, 5.0)]
+    scored.append((2, "A", None, *[9.0] * len(studies.SIGNALS)))
+    schema = "feed_rank int, ticker string, timestamp timestamp, " + ", ".join(f"{c} double" for c in studies.SIGNALS)
+    forward = spark.createDataFrame([("A", day(i), i / 50, i / 10, None) for i in range(5)] + [(None, day(1), 0.1, 0.1, 0.1)],
+                                    "ticker string, date date, forward_return_1d double, forward_return_5d double, forward_return_21d double")
+    got = {(r.feed_rank, r.signal, r.horizon): (r.ic, r.n) for r in studies.signal_study(spark.createDataFrame(scored, schema), forward).collect()}
+    assert len(got) == 84
+    assert got[2, "demand_score", 5] == (pytest.approx(-1), 4) and got[2, "sentiment_score", 5] == (pytest.approx(1), 5)
+    assert got[2, "demand_score", 21] == (0, 0) and got[1, "sentiment_score", 1] == (0, 0)
